@@ -29,3 +29,26 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the one with the smallest ``order`` tuple."""
     return _pick(df, keys, order, F.min_by)
+
+
+def consecutive_positions(df: DataFrame, order: Sequence[str], out: str, start: Column | int = 0,
+                          partitions: int | None = None) -> DataFrame:
+    """Number rows 0, 1, 2, ... (plus ``start``) in ``order`` without sending
+    them through one task.
+
+    Rows are range-partitioned and sorted on ``order`` (which must be a
+    total order); each row's index within its partition comes from
+    ``monotonically_increasing_id`` (documented to hold the record number in
+    its lower 33 bits), and a tiny table of partition sizes gives each
+    partition's offset."""
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    local = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    from pyspark.sql import Window
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    return local.join(F.broadcast(offsets), "_pid").withColumn(
+        out, start_col + F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")

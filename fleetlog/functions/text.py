@@ -37,7 +37,7 @@ def last_segment(col: Column) -> Column:
 
 def whole_match(text: Column, pattern: Column) -> Column:
     """True when a Java regex matches the entire text (anchored both ends)."""
-    return text.rlike(F.concat(F.lit(r"\A(?:"), pattern, F.lit(r")\z")))
+    return F.regexp_like(text, F.concat(F.lit(r"\A(?:"), pattern, F.lit(r")\z")))
 
 
 def glob_to_regex(glob: str) -> str:

@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.operators import changes, export, render, selection
 from fleetlog.operators import files as file_ops
-from fleetlog.operators import selection
 from fleetlog.operators.login import pick_login as pick_login_op
 from fleetlog.plans import discover, sync
 from fleetlog.sources import catalog as catalog_src
@@ -224,3 +224,99 @@ def plan_sync_with_prune(spark: SparkSession, folder: str) -> DataFrame:
     host_plan, log_plan = _plan(spark, folder)
     return sync.plan_sync_with_prune(host_plan, log_plan, read_deployed_configs(spark, folder),
                                      _files(spark, folder))
+
+
+# ---------------------------------------------------------------- catalog
+
+def _hosts(catalog):
+    return catalog_src.catalog_hosts(catalog)
+
+
+def assign_file_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexed and slug file tags of every catalog log."""
+    return render.assign_file_tags(_catalog(spark, folder)).select(
+        "host_key", "log_key", "indexed_tag", "slug_tag", "slug_collision")
+
+
+def render_forwarder_configs(spark: SparkSession, folder: str, endpoint: str = render.DEFAULT_ENDPOINT,
+                             poll_seconds: int = render.DEFAULT_POLL_SECONDS) -> DataFrame:
+    """Forwarder config text per catalog host, indexed dialect."""
+    return render.render_forwarder_configs(_catalog(spark, folder), endpoint, poll_seconds).select(
+        "host_key", "tokened_logs", "conf_text")
+
+
+def render_forwarder_configs_slug(spark: SparkSession, folder: str, endpoint: str = render.DEFAULT_ENDPOINT,
+                                  poll_seconds: int = render.DEFAULT_POLL_SECONDS) -> DataFrame:
+    """Forwarder config text per catalog host, slug dialect."""
+    return render.render_forwarder_configs(_catalog(spark, folder), endpoint, poll_seconds, dialect="slug").select(
+        "host_key", "tokened_logs", "conf_text")
+
+
+def export_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON catalog document per account."""
+    return export.export_catalog(_catalog(spark, folder))
+
+
+def export_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON inventory document per account."""
+    return export.export_inventory(inventory.read_inventory(load(spark, folder, "saved_inventories")))
+
+
+def _valid(spark, folder):
+    return changes.validate_changes(load(spark, folder, "catalog_changes"))
+
+
+def validate_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and rejected catalog changes."""
+    return _valid(spark, folder).select("change_id", "valid", "reason")
+
+
+def apply_host_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Next host snapshot after the valid host changes."""
+    hosts, _ = changes.apply_host_changes(_hosts(_catalog(spark, folder)), _valid(spark, folder))
+    return hosts.select("account_key", "host_key", "host_name", "location")
+
+
+def apply_log_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Next log snapshot after the valid host and log changes."""
+    cat = _catalog(spark, folder)
+    logs, _ = changes.apply_log_changes(_hosts(cat), catalog_src.catalog_logs(cat), _valid(spark, folder))
+    return logs.select("host_key", "log_key", "log_name", "type", "filename", "port", "follow",
+                       F.col("token").isNotNull().alias("has_token"))
+
+
+def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every host and log change."""
+    cat = _catalog(spark, folder)
+    valid = _valid(spark, folder)
+    _, host_out = changes.apply_host_changes(_hosts(cat), valid)
+    _, log_out = changes.apply_log_changes(_hosts(cat), catalog_src.catalog_logs(cat), valid)
+    return changes.change_outcomes(valid, host_out, log_out)
+
+
+def apply_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Next catalog snapshot (host and log rows) after all host and log changes."""
+    cat = _catalog(spark, folder)
+    valid = _valid(spark, folder)
+    hosts, _ = changes.apply_host_changes(_hosts(cat), valid)
+    logs, _ = changes.apply_log_changes(_hosts(cat), catalog_src.catalog_logs(cat), valid)
+    return changes.join_snapshot(hosts, logs)
+
+
+def _label_catalog(spark, folder):
+    return label_src.read_label_catalog(load(spark, folder, "label_dumps"))
+
+
+def apply_label_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Next label snapshot after label changes."""
+    labels = label_src.labels_of(_label_catalog(spark, folder))
+    return changes.apply_label_changes(labels, _valid(spark, folder)).select(
+        "account_key", "name", "color", "vtype", "is_new")
+
+
+def apply_label_rule_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Next label-rule snapshot after rule changes."""
+    rules = label_src.rules_of(_label_catalog(spark, folder))
+    return changes.apply_label_rule_changes(catalog_src.catalog_logs(_catalog(spark, folder)), rules,
+                                            _valid(spark, folder)).select(
+        "log_key", "rule_name", "pattern", "label_ids", "is_new")
