@@ -6,7 +6,7 @@ code generation; none is a Python UDF.
 
 from fleetlog.functions.json import parse_failed, parse_json_doc
 from fleetlog.functions.keys import derived_key
-from fleetlog.functions.ordering import first_by, latest_by
+from fleetlog.functions.ordering import consecutive_positions, first_by, latest_by
 from fleetlog.functions.text import (
     DEFAULT_LOG_FILTER,
     blank_to_null,
@@ -19,7 +19,7 @@ from fleetlog.functions.text import (
 )
 
 __all__ = [
-    "DEFAULT_LOG_FILTER", "blank_to_null", "derived_key", "first_by", "glob_to_regex",
+    "DEFAULT_LOG_FILTER", "blank_to_null", "consecutive_positions", "derived_key", "first_by", "glob_to_regex",
     "last_segment", "latest_by", "parse_failed", "parse_json_doc", "split_lines", "strip_ws",
     "text_bool", "whole_match",
 ]

@@ -8,6 +8,8 @@ Parameters default to the fleet's standard settings and can be overridden.
 
 from __future__ import annotations
 
+import contextvars
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,70 +18,125 @@ from pyspark.sql import functions as F
 from fleetlog.operators import changes, export, render, selection
 from fleetlog.operators import files as file_ops
 from fleetlog.operators.login import pick_login as pick_login_op
-from fleetlog.plans import discover, sync
+from fleetlog.functions.regex import distinct_patterns, invalid_patterns
+from fleetlog.plans import apply_sync, decommission, discover, reports, sync
+from fleetlog.plans import inventory as inv_plans
+from fleetlog.session import ensure_utc, new_run_dir, work_dir
 from fleetlog.sources import catalog as catalog_src
 from fleetlog.sources import cloud, deployed, inventory, listings, probes, stanzas
 from fleetlog.sources import labels as label_src
+from fleetlog.streaming import jobs as stream_jobs
+from fleetlog.streaming import lines as lines_ops
+from fleetlog.streaming.jobs import StreamPaths
 from fleetlog.tables import load
 
 
+_MEMO: contextvars.ContextVar[dict | None] = contextvars.ContextVar("fleetlog_job_inputs", default=None)
+
+
+def job(fn):
+    """Run a job with a fresh store of materialised inputs (shared with the
+    jobs it calls), so each input table is parsed once per job."""
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        if _MEMO.get() is not None:
+            return fn(*args, **kwargs)
+        token = _MEMO.set({})
+        try:
+            return fn(*args, **kwargs)
+        finally:
+            _MEMO.reset(token)
+    return wrapper
+
+
+def shared_input(fn):
+    """A parsed input used several times by a job: computed once and cut from
+    its lineage with ``checkpoint()`` into the session's shared checkpoint
+    folder.  These are configuration-sized tables (catalog, configs,
+    listings, stanzas, routes), never the line stream."""
+    @functools.wraps(fn)
+    def wrapper(spark, folder, *args):
+        memo = _MEMO.get()
+        key = (fn.__name__, folder, repr(args))
+        if memo is not None and key in memo:
+            return memo[key]
+        work_dir(spark)
+        df = fn(spark, folder, *args).checkpoint(eager=True)
+        if memo is not None:
+            memo[key] = df
+        return df
+    return wrapper
+
+
 # ---------------------------------------------------------------- readers
 
+@job
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Current catalog as host and log rows."""
     return catalog_src.read_catalog(load(spark, folder, "catalog_dumps")).select(*catalog_src.LOG_COLUMNS)
 
 
+@job
 def read_catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog dumps and logs that cannot be loaded, with the reason."""
     return catalog_src.read_catalog_rejects(load(spark, folder, "catalog_dumps"))
 
 
+@job
 def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Instances of each account's latest saved inventory."""
     return inventory.read_inventory(load(spark, folder, "saved_inventories")).select(*inventory.INSTANCE_COLUMNS)
 
 
+@job
 def read_cloud_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Current cloud instance table."""
     return cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots")).drop("taken_at")
 
 
+@job
 def read_key_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Key pairs listed per region."""
     return cloud.read_key_pairs(load(spark, folder, "cloud_snapshots"))
 
 
+@job
 def read_file_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered distinct found paths per machine."""
     return listings.read_file_listings(load(spark, folder, "file_listings"))
 
 
+@job
 def read_stanzas(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed SSH config stanzas."""
     return stanzas.read_stanzas(load(spark, folder, "ssh_configs"))
 
 
+@job
 def read_deployed_configs(spark: SparkSession, folder: str) -> DataFrame:
     """Host key and log bindings recovered from deployed forwarder configs."""
     return deployed.read_deployed_configs(load(spark, folder, "forwarder_configs"))
 
 
+@job
 def read_label_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Label and label-rule rows."""
     return label_src.read_label_catalog(load(spark, folder, "label_dumps")).select(*label_src.COLUMNS)
 
 
+@job
 def dedupe_login_probes(spark: SparkSession, folder: str) -> DataFrame:
     """One probe per (instance, username, attempt)."""
     return probes.dedupe_login_probes(load(spark, folder, "login_probes"))
 
 
+@job
 def listing_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per captured listing, what the reader had to clean."""
     return listings.listing_quality(load(spark, folder, "file_listings"))
 
 
+@job
 def instance_state_changes(spark: SparkSession, folder: str) -> DataFrame:
     """State changes between consecutive snapshots of an instance."""
     return cloud.instance_state_changes(load(spark, folder, "cloud_snapshots"))
@@ -87,21 +144,25 @@ def instance_state_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- selection
 
+@shared_input
 def _classified(spark, folder, key_dirs=selection.DEFAULT_KEY_DIRS):
     return discover.classify_fleet(load(spark, folder, "cloud_snapshots"), load(spark, folder, "key_files"),
                                    key_dirs)
 
 
+@job
 def eligible_instances(spark: SparkSession, folder: str) -> DataFrame:
     """Eligibility and first failing reason of every current instance."""
     return _classified(spark, folder).select("instance_id", "region", "eligible", "reason", "key_path")
 
 
+@job
 def describe_instances(spark: SparkSession, folder: str) -> DataFrame:
     """Display name, login user and catalog naming of eligible instances."""
     return selection.describe_instances(_classified(spark, folder))
 
 
+@job
 def match_selection_rules(spark: SparkSession, folder: str,
                           rules: Sequence[Mapping] = selection.DEFAULT_SELECTION_RULES) -> DataFrame:
     """(instance, matching rule) pairs over all current instances."""
@@ -110,6 +171,7 @@ def match_selection_rules(spark: SparkSession, folder: str,
         "instance_id", F.col("rule_pos").cast("int").alias("rule_pos"), "log_filter")
 
 
+@job
 def resolve_key_files(spark: SparkSession, folder: str,
                       key_dirs: Sequence[str] = selection.DEFAULT_KEY_DIRS) -> DataFrame:
     """Key file path of each region's key pairs."""
@@ -117,6 +179,7 @@ def resolve_key_files(spark: SparkSession, folder: str,
                                        load(spark, folder, "key_files"), key_dirs)
 
 
+@job
 def key_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Key names used by running instances and whether a key file covers them."""
     snaps = load(spark, folder, "cloud_snapshots")
@@ -125,6 +188,7 @@ def key_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return selection.key_coverage_audit(cloud.read_cloud_snapshot(snaps), pairs, resolved)
 
 
+@job
 def discover_fleet(spark: SparkSession, folder: str,
                    rules: Sequence[Mapping] = selection.DEFAULT_SELECTION_RULES,
                    key_dirs: Sequence[str] = selection.DEFAULT_KEY_DIRS) -> DataFrame:
@@ -133,11 +197,13 @@ def discover_fleet(spark: SparkSession, folder: str,
                                    rules, key_dirs)
 
 
+@job
 def render_stanzas(spark: SparkSession, folder: str) -> DataFrame:
     """SSH config text per (eligible instance, matching rule)."""
     return discover_fleet(spark, folder).select("instance_id", "rule_pos", "stanza")
 
 
+@job
 def pick_login(spark: SparkSession, folder: str, require_sudo: bool = True) -> DataFrame:
     """Login user per running Linux instance from recorded probes."""
     inst = cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots"))
@@ -148,47 +214,57 @@ def pick_login(spark: SparkSession, folder: str, require_sudo: bool = True) -> D
 
 # ---------------------------------------------------------------- files and sync
 
+@job
 def effective_stanzas(spark: SparkSession, folder: str) -> DataFrame:
     """First stanza per address."""
     return stanzas.effective_stanzas(stanzas.read_stanzas(load(spark, folder, "ssh_configs")))
 
 
+@shared_input
 def _filters(spark, folder):
     return stanzas.instance_log_filters(stanzas.read_stanzas(load(spark, folder, "ssh_configs")))
 
 
+@shared_input
 def _files(spark, folder):
     return listings.read_file_listings(load(spark, folder, "file_listings"))
 
 
+@shared_input
 def _configs(spark, folder):
     return deployed.deployed_configs(load(spark, folder, "forwarder_configs"))
 
 
+@shared_input
 def _catalog(spark, folder):
     return catalog_src.read_catalog(load(spark, folder, "catalog_dumps"))
 
 
+@job
 def match_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Found paths that the machine's log regex matches as a whole."""
     return file_ops.match_log_files(_files(spark, folder), _filters(spark, folder))
 
 
+@job
 def glob_log_files(spark: SparkSession, folder: str, root: str = "/var/log/", glob: str = "*.log") -> DataFrame:
     """Found paths under a root whose file name matches a glob."""
     return file_ops.glob_log_files(_files(spark, folder), root, glob)
 
 
+@job
 def invalid_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Found paths unsafe to render into a forwarder config."""
     return file_ops.invalid_paths(_files(spark, folder))
 
 
+@job
 def bind_configs_to_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Deployed configs bound to catalog hosts, or why not."""
     return sync.bind_configs(_configs(spark, folder), _catalog(spark, folder))
 
 
+@job
 def new_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Matched paths not yet registered on the machine's catalog host."""
     bound = sync.bind_configs(_configs(spark, folder), _catalog(spark, folder)).filter(
@@ -197,6 +273,7 @@ def new_logs(spark: SparkSession, folder: str) -> DataFrame:
     return file_ops.new_logs(match_log_files(spark, folder), bound, logs)
 
 
+@job
 def prune_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Bindings of deployed configs split into kept and stale."""
     return file_ops.prune_logs(read_deployed_configs(spark, folder), _files(spark, folder))
@@ -207,18 +284,21 @@ def _plan(spark, folder, on_orphan="recreate"):
                           _catalog(spark, folder), on_orphan=on_orphan)
 
 
+@job
 def sync_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """Log-level sync plan: action per machine and per found path."""
     _, log_plan = _plan(spark, folder)
     return log_plan.select("instance_id", "action", "host_key", "path", "path_action")
 
 
+@job
 def plan_sync_hosts(spark: SparkSession, folder: str, on_orphan: str = "recreate") -> DataFrame:
     """Host-level sync plan."""
     host_plan, _ = _plan(spark, folder, on_orphan)
     return host_plan
 
 
+@job
 def plan_sync_with_prune(spark: SparkSession, folder: str) -> DataFrame:
     """Log-level plan with stale bindings dropped from configs."""
     host_plan, log_plan = _plan(spark, folder)
@@ -232,12 +312,14 @@ def _hosts(catalog):
     return catalog_src.catalog_hosts(catalog)
 
 
+@job
 def assign_file_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Indexed and slug file tags of every catalog log."""
     return render.assign_file_tags(_catalog(spark, folder)).select(
         "host_key", "log_key", "indexed_tag", "slug_tag", "slug_collision")
 
 
+@job
 def render_forwarder_configs(spark: SparkSession, folder: str, endpoint: str = render.DEFAULT_ENDPOINT,
                              poll_seconds: int = render.DEFAULT_POLL_SECONDS) -> DataFrame:
     """Forwarder config text per catalog host, indexed dialect."""
@@ -245,6 +327,7 @@ def render_forwarder_configs(spark: SparkSession, folder: str, endpoint: str = r
         "host_key", "tokened_logs", "conf_text")
 
 
+@job
 def render_forwarder_configs_slug(spark: SparkSession, folder: str, endpoint: str = render.DEFAULT_ENDPOINT,
                                   poll_seconds: int = render.DEFAULT_POLL_SECONDS) -> DataFrame:
     """Forwarder config text per catalog host, slug dialect."""
@@ -252,31 +335,37 @@ def render_forwarder_configs_slug(spark: SparkSession, folder: str, endpoint: st
         "host_key", "tokened_logs", "conf_text")
 
 
+@job
 def export_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON catalog document per account."""
     return export.export_catalog(_catalog(spark, folder))
 
 
+@job
 def export_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON inventory document per account."""
     return export.export_inventory(inventory.read_inventory(load(spark, folder, "saved_inventories")))
 
 
+@shared_input
 def _valid(spark, folder):
     return changes.validate_changes(load(spark, folder, "catalog_changes"))
 
 
+@job
 def validate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and rejected catalog changes."""
     return _valid(spark, folder).select("change_id", "valid", "reason")
 
 
+@job
 def apply_host_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next host snapshot after the valid host changes."""
     hosts, _ = changes.apply_host_changes(_hosts(_catalog(spark, folder)), _valid(spark, folder))
     return hosts.select("account_key", "host_key", "host_name", "location")
 
 
+@job
 def apply_log_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next log snapshot after the valid host and log changes."""
     cat = _catalog(spark, folder)
@@ -285,6 +374,7 @@ def apply_log_changes(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("token").isNotNull().alias("has_token"))
 
 
+@job
 def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every host and log change."""
     cat = _catalog(spark, folder)
@@ -294,6 +384,7 @@ def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.change_outcomes(valid, host_out, log_out)
 
 
+@job
 def apply_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next catalog snapshot (host and log rows) after all host and log changes."""
     cat = _catalog(spark, folder)
@@ -303,10 +394,12 @@ def apply_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.join_snapshot(hosts, logs)
 
 
+@shared_input
 def _label_catalog(spark, folder):
     return label_src.read_label_catalog(load(spark, folder, "label_dumps"))
 
 
+@job
 def apply_label_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next label snapshot after label changes."""
     labels = label_src.labels_of(_label_catalog(spark, folder))
@@ -314,9 +407,337 @@ def apply_label_changes(spark: SparkSession, folder: str) -> DataFrame:
         "account_key", "name", "color", "vtype", "is_new")
 
 
+@job
 def apply_label_rule_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next label-rule snapshot after rule changes."""
     rules = label_src.rules_of(_label_catalog(spark, folder))
     return changes.apply_label_rule_changes(catalog_src.catalog_logs(_catalog(spark, folder)), rules,
                                             _valid(spark, folder)).select(
         "log_key", "rule_name", "pattern", "label_ids", "is_new")
+
+
+# ---------------------------------------------------------------- sync, inventory, decommission
+
+@shared_input
+def _accounts(spark, folder):
+    return inventory.read_inventory(load(spark, folder, "saved_inventories")).select("instance_id", "account_key")
+
+
+@shared_input
+def _sync_catalog(spark, folder):
+    """Catalog for applying a sync: a log needs key, name, type and created."""
+    cur = catalog_src.current_dumps(load(spark, folder, "catalog_dumps"))
+    return catalog_src.flatten_catalog(cur, complete=catalog_src.complete_for_sync)
+
+
+@job
+def next_catalog_after_sync(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(log plan, next catalog snapshot) of a sync run."""
+    _, log_plan = _plan(spark, folder)
+    return log_plan, apply_sync.apply_sync_plan(log_plan, _sync_catalog(spark, folder), _accounts(spark, folder))
+
+
+@job
+def apply_sync_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Next catalog snapshot after applying the sync plan."""
+    _, snap = next_catalog_after_sync(spark, folder)
+    return snap.select("account_key", "host_key", "host_name", "log_key", "log_name", "filename", "type", "token",
+                       "is_new")
+
+
+@job
+def render_after_sync(spark: SparkSession, folder: str, endpoint: str = render.DEFAULT_ENDPOINT,
+                      poll_seconds: int = render.DEFAULT_POLL_SECONDS) -> DataFrame:
+    """Forwarder config per synced machine after the sync is applied."""
+    log_plan, snap = next_catalog_after_sync(spark, folder)
+    return apply_sync.render_after_sync(log_plan, snap, endpoint=endpoint, poll_seconds=poll_seconds)
+
+
+@job
+def refresh_inventory(spark: SparkSession, folder: str, require_sudo: bool = True) -> DataFrame:
+    """Rebuilt inventory records from this run's observations."""
+    saved = inv_plans.saved_instances(inventory.all_saved_instances(load(spark, folder, "saved_inventories")))
+    inst = cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots"))
+    return inv_plans.refresh_inventory(saved, inst, probes.dedupe_login_probes(load(spark, folder, "login_probes")),
+                                       _files(spark, folder), _configs(spark, folder), require_sudo)
+
+
+@job
+def refreshed_inventory_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshed inventory as one document per account."""
+    saved = inv_plans.saved_instances(inventory.all_saved_instances(load(spark, folder, "saved_inventories")))
+    ref = refresh_inventory(spark, folder)
+    merged = ref.join(saved.select("instance_id", "instance_pos", "name", "ip_address", "ssh_key_name", "platform",
+                                   "roots", "log_conf"), "instance_id", "left")
+    merged = merged.withColumn("instance_pos", F.coalesce("instance_pos", F.lit(1 << 30))).withColumn(
+        "name", F.coalesce("name", "instance_id")).withColumn(
+        "roots", F.coalesce("roots", F.array(*[F.lit(r) for r in inventory.DEFAULT_ROOTS])))
+    return export.export_inventory(merged)
+
+
+@job
+def upsert_instances(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved inventory merged with one update per cloud sighting."""
+    current = inventory.read_inventory(load(spark, folder, "saved_inventories"))
+    s = cloud.instance_sightings(load(spark, folder, "cloud_snapshots"))
+    name_tag = F.try_element_at("tags", F.lit("Name"))
+    name = (F.when(name_tag.isNull(), F.concat(F.col("instance_id"), F.lit("_"), F.col("ip_address")))
+            .when(name_tag == "", F.col("instance_id")).otherwise(name_tag))
+    updates = s.select("instance_id", name.alias("name"), "ip_address", F.col("key_name").alias("ssh_key_name"),
+                       F.struct("taken_at", "snapshot_id", "res_pos", "inst_pos").alias("update_order"))
+    cur = current.select("instance_id", "instance_pos", "name", "ip_address", "ssh_key_name")
+    return inv_plans.upsert_instances(cur, updates).select("instance_id", "instance_pos", "ip_address",
+                                                           "ssh_key_name", "updated")
+
+
+@job
+def decommission_plan(spark: SparkSession, folder: str, targets: DataFrame) -> DataFrame:
+    """Removal plan for the given target instances (column instance_id)."""
+    return decommission.plan_decommission(targets, _configs(spark, folder), _catalog(spark, folder))
+
+
+# ---------------------------------------------------------------- line stream (batch form)
+
+def _lines(spark, folder):
+    return lines_ops.follow_lines(load(spark, folder, "log_lines"))
+
+
+@shared_input
+def _routes(spark, folder):
+    return lines_ops.routes(read_deployed_configs(spark, folder), _catalog(spark, folder))
+
+
+def _routed(spark, folder):
+    return lines_ops.route_lines(_lines(spark, folder), _routes(spark, folder))
+
+
+def _rules_and_invalid(spark, folder):
+    lc = _label_catalog(spark, folder)
+    rules = label_src.rules_of(lc)
+    invalid = invalid_patterns(spark, distinct_patterns(rules, "pattern"))
+    return lc, rules, invalid
+
+
+@shared_input
+def _rule_sets(spark, folder):
+    lc, rules, invalid = _rules_and_invalid(spark, folder)
+    return lines_ops.rule_sets(rules, label_src.labels_of(lc), invalid)
+
+
+@job
+def route_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with the catalog log (and token) that owns their file."""
+    return _routed(spark, folder).select("instance_id", "path", "seq", "log_key", "token")
+
+
+@job
+def unrouted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines without a route, per machine and file, with the reason."""
+    return lines_ops.unrouted_lines(_lines(spark, folder), _routes(spark, folder), _configs(spark, folder),
+                                    _catalog(spark, folder))
+
+
+@job
+def frame_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbound records of routed lines, indexed dialect."""
+    return lines_ops.frame_lines(_routed(spark, folder)).select("instance_id", "path", "seq", "log_key", "record")
+
+
+@job
+def frame_lines_slug(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbound records, slug dialect."""
+    tagged = render.assign_file_tags(_catalog(spark, folder))
+    table = lines_ops.slug_routes(_configs(spark, folder), tagged)
+    return lines_ops.frame_lines_slug(_lines(spark, folder), table)
+
+
+@job
+def label_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(line, log, label) for every matching label rule."""
+    return lines_ops.label_lines(_routed(spark, folder), _rule_sets(spark, folder)).drop("ts")
+
+
+@job
+def invalid_label_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Label rules whose pattern does not compile; they are skipped when labelling."""
+    _, rules, invalid = _rules_and_invalid(spark, folder)
+    return rules.filter(F.col("pattern").isin(invalid) if invalid else F.lit(False)).select(
+        "account_key", "log_key", "rule_key", "rule_name", "pattern")
+
+
+@job
+def late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines more than an hour late, per machine and hour."""
+    return lines_ops.late_lines(_lines(spark, folder))
+
+
+@job
+def line_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and bytes per machine, file and hour."""
+    return lines_ops.line_volume(_lines(spark, folder))
+
+
+# ---------------------------------------------------------------- line stream (streaming form)
+
+def _run(spark, name, start):
+    paths = StreamPaths(new_run_dir(spark, name))
+    q = start(paths)
+    q.awaitTermination()
+    if q.exception():
+        raise q.exception()
+    return paths
+
+
+@job
+def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the landed lines as a stream; the result is the sink's contents."""
+    ensure_utc(spark)
+    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+    paths = _run(spark, "follow-lines", lambda p: stream_jobs.start_follow_lines(stream, p))
+    return spark.read.parquet(paths.sink("lines")).select(
+        "instance_id", "path", "seq", "hostname", "ts", "message", "severity")
+
+
+@job
+def stream_forward_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming forwarder: routed, framed records (quarantine aside)."""
+    ensure_utc(spark)
+    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+    rt = _routes(spark, folder)
+    paths = _run(spark, "forward-lines", lambda p: stream_jobs.start_forward_lines(stream, rt, p))
+    return spark.read.parquet(paths.sink("records")).select("instance_id", "path", "seq", "token", "record")
+
+
+@job
+def label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming label counts per (log, label, hour), complete output."""
+    ensure_utc(spark)
+    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+    rt, rs = _routes(spark, folder), _rule_sets(spark, folder)
+    paths = _run(spark, "label-counts", lambda p: stream_jobs.start_label_counts(stream, rt, rs, p))
+    return spark.read.parquet(paths.sink("counts")).select("log_key", "label_id", "bucket_start", "lines")
+
+
+@job
+def stream_label_alerts(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
+    """Alerts for (log, label, hour) counts over the threshold, once each."""
+    ensure_utc(spark)
+    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+    rt, rs = _routes(spark, folder), _rule_sets(spark, folder)
+    paths = _run(spark, "label-alerts",
+                 lambda p: stream_jobs.start_label_alerts(stream, rt, rs, p, threshold=threshold))
+    alerts = spark.read.parquet(paths.sink("alerts"))
+    names = label_src.labels_of(_label_catalog(spark, folder)).groupBy("label_id").agg(
+        F.min_by("name", "label_pos").alias("label_name"))
+    return alerts.join(names, "label_id", "left").select("log_key", "label_id", "label_name", "bucket_start", "lines")
+
+
+# ---------------------------------------------------------------- reports
+
+@job
+def fleet_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible, configured, bound and forwarding machines per account and region."""
+    cls = _classified(spark, folder)
+    configs = _configs(spark, folder)
+    bound = sync.bind_configs(configs, _catalog(spark, folder)).filter(F.col("status") == "bound")
+    files_seen = _lines(spark, folder).select("instance_id", "path").distinct()
+    forwarding = files_seen.join(_routes(spark, folder).select("instance_id", "path"), ["instance_id", "path"],
+                                 "left_semi")
+    return reports.fleet_coverage(cls, _accounts(spark, folder), cls, configs, bound, forwarding)
+
+
+@job
+def config_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Deployed bindings versus catalog logs of bound machines."""
+    cat = _catalog(spark, folder)
+    return reports.config_drift(sync.bind_configs(_configs(spark, folder), cat), read_deployed_configs(spark, folder),
+                                cat)
+
+
+@job
+def stale_catalog_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog hosts no running machine's config points at."""
+    return reports.stale_catalog_hosts(_catalog(spark, folder), _configs(spark, folder),
+                                       cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots")))
+
+
+@job
+def duplicate_host_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Host names shared by several hosts of an account."""
+    return reports.duplicate_host_names(_catalog(spark, folder))
+
+
+@job
+def token_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens shared by several logs."""
+    return reports.token_reuse(_catalog(spark, folder))
+
+
+@job
+def catalog_log_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Log counts per account and type."""
+    return reports.catalog_log_types(_catalog(spark, folder))
+
+
+@job
+def shared_host_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Host keys claimed by several machines' configs."""
+    return reports.shared_host_keys(_configs(spark, folder))
+
+
+@job
+def login_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Probed and usable logins per region."""
+    inst = cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots"))
+    return reports.login_coverage(inst, pick_login(spark, folder, True), pick_login(spark, folder, False))
+
+
+@job
+def unforwarded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched files that nothing forwards."""
+    return reports.unforwarded_files(match_log_files(spark, folder), read_deployed_configs(spark, folder),
+                                     _catalog(spark, folder))
+
+
+@job
+def silent_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes that received no lines."""
+    return reports.silent_logs(_routes(spark, folder), _routed(spark, folder))
+
+
+@job
+def top_talkers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Busiest files per day."""
+    return reports.top_talkers(_lines(spark, folder), k)
+
+
+@job
+def error_rate_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly error share per service."""
+    return reports.error_rate_by_service(_lines(spark, folder))
+
+
+@job
+def label_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed lines and hits per label rule."""
+    _, rules, invalid = _rules_and_invalid(spark, folder)
+    return reports.label_hit_rates(_routed(spark, folder), rules, invalid)
+
+
+@job
+def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival lag percentiles per region and day."""
+    return reports.ingest_lag_quantiles(_lines(spark, folder),
+                                        cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots")))
+
+
+@job
+def distinct_messages_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct messages per machine file."""
+    return reports.distinct_messages_per_file(_lines(spark, folder))
+
+
+@job
+def top_message_patterns(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Most frequent message shapes per file name."""
+    return reports.top_message_patterns(_lines(spark, folder), k)

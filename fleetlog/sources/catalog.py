@@ -69,6 +69,11 @@ def _log_complete(log) -> F.Column:
     return cond
 
 
+def complete_for_sync(log) -> F.Column:
+    """Applying a sync only needs a log's key, name, type and creation time."""
+    return log["key"].isNotNull() & log["name"].isNotNull() & log["type"].isNotNull() & log["created"].isNotNull()
+
+
 def _host_rows(dumps_with_doc: DataFrame) -> DataFrame:
     return dumps_with_doc.select(
         "dump_id", F.coalesce("doc.account_key", "doc.user_key", "dump_account").alias("account_key"),
