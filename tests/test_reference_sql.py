@@ -9,7 +9,7 @@ from tests.compare import TABLES, diff, duck, rows_of_duck, rows_of_spark
 SQL = reference_sql()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
