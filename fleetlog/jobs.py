@@ -8,8 +8,8 @@ Parameters default to the fleet's standard settings and can be overridden.
 
 from __future__ import annotations
 
-import contextvars
 import functools
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from fleetlog.operators.login import pick_login as pick_login_op
 from fleetlog.functions.regex import distinct_patterns, invalid_patterns
 from fleetlog.plans import apply_sync, decommission, discover, reports, sync
 from fleetlog.plans import inventory as inv_plans
-from fleetlog.session import ensure_utc, new_run_dir, work_dir
+from fleetlog.session import ensure_utc, new_run_dir
 from fleetlog.sources import catalog as catalog_src
 from fleetlog.sources import cloud, deployed, inventory, listings, probes, stanzas
 from fleetlog.sources import labels as label_src
@@ -31,43 +31,49 @@ from fleetlog.streaming.jobs import StreamPaths
 from fleetlog.tables import load
 
 
-_MEMO: contextvars.ContextVar[dict | None] = contextvars.ContextVar("fleetlog_job_inputs", default=None)
+_CACHE: dict = {}
+
+
+def _folder_signature(folder: str) -> tuple:
+    """Names, sizes and modification times of a local export folder's files,
+    so a changed export is parsed again; other file systems are keyed by path."""
+    try:
+        entries = sorted(os.scandir(folder), key=lambda e: e.name)
+        return tuple((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in entries)
+    except OSError:
+        return ()
 
 
 def job(fn):
-    """Run a job with a fresh store of materialised inputs (shared with the
-    jobs it calls), so each input table is parsed once per job."""
-    @functools.wraps(fn)
-    def wrapper(*args, **kwargs):
-        if _MEMO.get() is not None:
-            return fn(*args, **kwargs)
-        token = _MEMO.set({})
-        try:
-            return fn(*args, **kwargs)
-        finally:
-            _MEMO.reset(token)
-    return wrapper
+    """Marks a public job: a function of (spark, folder, ...) returning a DataFrame."""
+    return fn
 
 
 def shared_input(fn):
-    """A parsed input used several times by a job: computed once and cut from
-    its lineage with ``checkpoint()`` into the session's shared checkpoint
-    folder.  These are configuration-sized tables (catalog, configs,
-    listings, stanzas, routes), never the line stream."""
+    """A parsed input used by many jobs: configuration-sized tables (catalog,
+    configs, listings, stanzas, routes), never the line stream.
+
+    The first job of a session that needs it writes it once as a Parquet
+    table under the session's shared work folder (``spark.checkpoint.dir``);
+    jobs read that table back, so their plans stay short and the parse is
+    not repeated.  A changed export folder is parsed again."""
     @functools.wraps(fn)
     def wrapper(spark, folder, *args):
-        memo = _MEMO.get()
-        key = (fn.__name__, folder, repr(args))
-        if memo is not None and key in memo:
-            return memo[key]
-        work_dir(spark)
-        df = fn(spark, folder, *args).checkpoint(eager=True)
-        if memo is not None:
-            memo[key] = df
-        return df
+        key = (spark.sparkContext.applicationId, fn.__name__, folder, repr(args), _folder_signature(folder))
+        path = _CACHE.get(key)
+        if path is None:
+            path = new_run_dir(spark, f"input-{fn.__name__.strip('_')}")
+            fn(spark, folder, *args).write.parquet(path)
+            _CACHE[key] = path
+        return spark.read.parquet(path)
     return wrapper
 
 
+def release_inputs() -> None:
+    """Forget the written inputs, so the next job parses its exports again."""
+    _CACHE.clear()
+
+
 # ---------------------------------------------------------------- readers
 
 @job
@@ -280,8 +286,21 @@ def prune_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _plan(spark, folder, on_orphan="recreate"):
-    return sync.plan_sync(_filters(spark, folder), _files(spark, folder), _configs(spark, folder),
-                          _catalog(spark, folder), on_orphan=on_orphan)
+    return _host_plan(spark, folder, on_orphan), _log_plan(spark, folder, on_orphan)
+
+
+@shared_input
+def _host_plan(spark, folder, on_orphan="recreate"):
+    host_plan, _ = sync.plan_sync(_filters(spark, folder), _files(spark, folder), _configs(spark, folder),
+                                  _catalog(spark, folder), on_orphan=on_orphan)
+    return host_plan
+
+
+@shared_input
+def _log_plan(spark, folder, on_orphan="recreate"):
+    _, log_plan = sync.plan_sync(_filters(spark, folder), _files(spark, folder), _configs(spark, folder),
+                                 _catalog(spark, folder), on_orphan=on_orphan)
+    return log_plan
 
 
 @job
