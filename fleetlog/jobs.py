@@ -607,12 +607,21 @@ def _run(spark, name, start):
     return paths
 
 
+def _follow(spark, folder):
+    ensure_utc(spark)
+    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+    return _run(spark, "follow-lines", lambda p: stream_jobs.start_follow_lines(stream, p))
+
+
+def _followed(spark, folder):
+    """Deduplicated lines of a follow run, as a stream for downstream jobs."""
+    return stream_jobs.followed_lines(spark, _follow(spark, folder))
+
+
 @job
 def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the landed lines as a stream; the result is the sink's contents."""
-    ensure_utc(spark)
-    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
-    paths = _run(spark, "follow-lines", lambda p: stream_jobs.start_follow_lines(stream, p))
+    paths = _follow(spark, folder)
     return spark.read.parquet(paths.sink("lines")).select(
         "instance_id", "path", "seq", "hostname", "ts", "message", "severity")
 
@@ -631,9 +640,9 @@ def stream_forward_lines(spark: SparkSession, folder: str) -> DataFrame:
 def label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming label counts per (log, label, hour), complete output."""
     ensure_utc(spark)
-    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+    followed = _followed(spark, folder)
     rt, rs = _routes(spark, folder), _rule_sets(spark, folder)
-    paths = _run(spark, "label-counts", lambda p: stream_jobs.start_label_counts(stream, rt, rs, p))
+    paths = _run(spark, "label-counts", lambda p: stream_jobs.start_label_counts(followed, rt, rs, p))
     return spark.read.parquet(paths.sink("counts")).select("log_key", "label_id", "bucket_start", "lines")
 
 
@@ -641,10 +650,10 @@ def label_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_label_alerts(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
     """Alerts for (log, label, hour) counts over the threshold, once each."""
     ensure_utc(spark)
-    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+    followed = _followed(spark, folder)
     rt, rs = _routes(spark, folder), _rule_sets(spark, folder)
     paths = _run(spark, "label-alerts",
-                 lambda p: stream_jobs.start_label_alerts(stream, rt, rs, p, threshold=threshold))
+                 lambda p: stream_jobs.start_label_alerts(followed, rt, rs, p, threshold=threshold))
     alerts = spark.read.parquet(paths.sink("alerts"))
     names = label_src.labels_of(_label_catalog(spark, folder)).groupBy("label_id").agg(
         F.min_by("name", "label_pos").alias("label_name"))
