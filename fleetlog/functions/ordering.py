@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlog.session import work_dir
+
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], agg) -> DataFrame:
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -40,13 +42,19 @@ def consecutive_positions(df: DataFrame, order: Sequence[str], out: str, start:
     total order); each row's index within its partition comes from
     ``monotonically_increasing_id`` (documented to hold the record number in
     its lower 33 bits), and a tiny table of partition sizes gives each
-    partition's offset."""
+    partition's offset.
+
+    Indices and sizes are two passes over the sorted rows, and the range
+    bounds are sampled from the input, whose row order after a shuffle can
+    differ between evaluations.  So the sorted rows are first checkpointed
+    to the shared checkpoint folder: both passes then read the same
+    partitions, and a lost executor recomputes nothing before them."""
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    work_dir(df.sparkSession)
+    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     local = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
