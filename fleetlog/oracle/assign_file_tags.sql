@@ -3,7 +3,7 @@ WITH cat AS (
     -- Current catalog: latest usable dump per account flattened to host and log rows.
     WITH d AS (
       SELECT dump_id, account_key AS dump_account, fetched_at,
-             CASE WHEN try(json(body)) IS NULL OR regexp_matches(body, ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
+             CASE WHEN try(json(body)) IS NULL OR regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
       FROM catalog_dumps
     ), ok AS (
       SELECT * FROM d WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'

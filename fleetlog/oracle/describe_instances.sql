@@ -3,7 +3,7 @@ WITH elig AS (
     -- Eligibility of current instances: running, Linux, and a resolvable key file.
     WITH s AS (
       SELECT snapshot_id, region, taken_at,
-             CASE WHEN try(json(body)) IS NULL OR regexp_matches(body, ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
+             CASE WHEN try(json(body)) IS NULL OR regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
       FROM cloud_snapshots
     ), good AS (
       SELECT * FROM s WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND j->>'error' IS NULL
@@ -51,7 +51,7 @@ snap AS (
     -- Current instances: each instance's row in its latest good snapshot.
     WITH s AS (
       SELECT snapshot_id, region, taken_at,
-             CASE WHEN try(json(body)) IS NULL OR regexp_matches(body, ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
+             CASE WHEN try(json(body)) IS NULL OR regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
       FROM cloud_snapshots
     ), good AS (
       SELECT * FROM s WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND j->>'error' IS NULL

@@ -1,7 +1,7 @@
 -- State changes between consecutive sightings of an instance.
 WITH s AS (
   SELECT snapshot_id, taken_at,
-         CASE WHEN try(json(body)) IS NULL OR regexp_matches(body, ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
+         CASE WHEN try(json(body)) IS NULL OR regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
   FROM cloud_snapshots
 ), good AS (
   SELECT * FROM s WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND j->>'error' IS NULL

@@ -3,7 +3,7 @@ WITH snap AS (
     -- Current instances: each instance's row in its latest good snapshot.
     WITH s AS (
       SELECT snapshot_id, region, taken_at,
-             CASE WHEN try(json(body)) IS NULL OR regexp_matches(body, ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
+             CASE WHEN try(json(body)) IS NULL OR regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
       FROM cloud_snapshots
     ), good AS (
       SELECT * FROM s WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND j->>'error' IS NULL
@@ -34,7 +34,7 @@ WITH snap AS (
 kp AS (
     -- Key pairs listed per region by parsable snapshots without an error.
     WITH s AS (
-      SELECT region, CASE WHEN try(json(body)) IS NULL OR regexp_matches(body, ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
+      SELECT region, CASE WHEN try(json(body)) IS NULL OR regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
       FROM cloud_snapshots
     ),
     good AS (SELECT * FROM s WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND j->>'error' IS NULL),
@@ -46,7 +46,7 @@ res AS (
     WITH kp AS (
         -- Key pairs listed per region by parsable snapshots without an error.
         WITH s AS (
-          SELECT region, CASE WHEN try(json(body)) IS NULL OR regexp_matches(body, ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
+          SELECT region, CASE WHEN try(json(body)) IS NULL OR regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
           FROM cloud_snapshots
         ),
         good AS (SELECT * FROM s WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND j->>'error' IS NULL),

@@ -50,7 +50,7 @@ WITH l AS (
                                         lambda x: starts_with(x, '#CATALOG_MODEL:')) AS mk FROM latest_config)
 ), d AS (
   SELECT dump_id, account_key AS dump_account, fetched_at,
-         CASE WHEN try(json(body)) IS NULL OR regexp_matches(body, ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
+         CASE WHEN try(json(body)) IS NULL OR regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]') THEN NULL ELSE json(body) END AS j
   FROM catalog_dumps
 ), cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dump_account ORDER BY fetched_at DESC, dump_id DESC) AS rn
