@@ -94,6 +94,13 @@ def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.read_inventory(load(spark, folder, "saved_inventories")).select(*inventory.INSTANCE_COLUMNS)
 
 
+@job
+def read_inventory_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved inventory bodies that do not parse, and records of the latest
+    inventories without an id, with the reason."""
+    return inventory.read_inventory_rejects(load(spark, folder, "saved_inventories"))
+
+
 @job
 def read_cloud_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Current cloud instance table."""
@@ -354,12 +361,25 @@ def render_forwarder_configs_slug(spark: SparkSession, folder: str, endpoint: st
         "host_key", "tokened_logs", "conf_text")
 
 
+@job
+def forwarder_config_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokened catalog logs left out of forwarder configs, with the reason."""
+    return render.forwarder_config_rejects(_catalog(spark, folder))
+
+
 @job
 def export_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON catalog document per account."""
     return export.export_catalog(_catalog(spark, folder))
 
 
+@job
+def export_catalog_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog as JSON Lines: one host document per row, for accounts
+    too large to hold in one document."""
+    return export.export_catalog_hosts(_catalog(spark, folder))
+
+
 @job
 def export_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON inventory document per account."""
