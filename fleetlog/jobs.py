@@ -397,18 +397,34 @@ def validate_changes(spark: SparkSession, folder: str) -> DataFrame:
     return _valid(spark, folder).select("change_id", "valid", "reason")
 
 
+@shared_input
+def _timeline(spark, folder):
+    """Ordered host and log changes with host state before each, computed once."""
+    return changes.change_timeline(_hosts(_catalog(spark, folder)), _valid(spark, folder))
+
+
+def _host_changes(spark, folder):
+    return changes.apply_host_changes(_hosts(_catalog(spark, folder)), _valid(spark, folder),
+                                      timeline=_timeline(spark, folder))
+
+
+def _log_changes(spark, folder):
+    cat = _catalog(spark, folder)
+    return changes.apply_log_changes(_hosts(cat), catalog_src.catalog_logs(cat), _valid(spark, folder),
+                                     timeline=_timeline(spark, folder))
+
+
 @job
 def apply_host_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next host snapshot after the valid host changes."""
-    hosts, _ = changes.apply_host_changes(_hosts(_catalog(spark, folder)), _valid(spark, folder))
+    hosts, _ = _host_changes(spark, folder)
     return hosts.select("account_key", "host_key", "host_name", "location")
 
 
 @job
 def apply_log_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next log snapshot after the valid host and log changes."""
-    cat = _catalog(spark, folder)
-    logs, _ = changes.apply_log_changes(_hosts(cat), catalog_src.catalog_logs(cat), _valid(spark, folder))
+    logs, _ = _log_changes(spark, folder)
     return logs.select("host_key", "log_key", "log_name", "type", "filename", "port", "follow",
                        F.col("token").isNotNull().alias("has_token"))
 
@@ -416,20 +432,16 @@ def apply_log_changes(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every host and log change."""
-    cat = _catalog(spark, folder)
-    valid = _valid(spark, folder)
-    _, host_out = changes.apply_host_changes(_hosts(cat), valid)
-    _, log_out = changes.apply_log_changes(_hosts(cat), catalog_src.catalog_logs(cat), valid)
-    return changes.change_outcomes(valid, host_out, log_out)
+    _, host_out = _host_changes(spark, folder)
+    _, log_out = _log_changes(spark, folder)
+    return changes.change_outcomes(_valid(spark, folder), host_out, log_out)
 
 
 @job
 def apply_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next catalog snapshot (host and log rows) after all host and log changes."""
-    cat = _catalog(spark, folder)
-    valid = _valid(spark, folder)
-    hosts, _ = changes.apply_host_changes(_hosts(cat), valid)
-    logs, _ = changes.apply_log_changes(_hosts(cat), catalog_src.catalog_logs(cat), valid)
+    hosts, _ = _host_changes(spark, folder)
+    logs, _ = _log_changes(spark, folder)
     return changes.join_snapshot(hosts, logs)
 
 
@@ -547,7 +559,9 @@ def _routes(spark, folder):
 
 
 def _routed(spark, folder):
-    return lines_ops.route_lines(_lines(spark, folder), _routes(spark, folder))
+    rt = _routes(spark, folder)
+    raw = lines_ops.routed_only(load(spark, folder, "log_lines"), rt)
+    return lines_ops.route_lines(lines_ops.follow_lines(raw), rt)
 
 
 def _rules_and_invalid(spark, folder):
@@ -565,8 +579,12 @@ def _rule_sets(spark, folder):
 
 @job
 def route_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines with the catalog log (and token) that owns their file."""
-    return _routed(spark, folder).select("instance_id", "path", "seq", "log_key", "token")
+    """Lines with the catalog log (and token) that owns their file.  Copies of
+    a line repeat its whole row, so the line keys alone are deduplicated and
+    the message text never enters the shuffle."""
+    rt = _routes(spark, folder)
+    keys = lines_ops.routed_only(load(spark, folder, "log_lines"), rt).select(*lines_ops.LINE_KEY).distinct()
+    return lines_ops.route_lines(keys, rt).select("instance_id", "path", "seq", "log_key", "token")
 
 
 @job
@@ -688,7 +706,7 @@ def fleet_coverage(spark: SparkSession, folder: str) -> DataFrame:
     cls = _classified(spark, folder)
     configs = _configs(spark, folder)
     bound = sync.bind_configs(configs, _catalog(spark, folder)).filter(F.col("status") == "bound")
-    files_seen = _lines(spark, folder).select("instance_id", "path").distinct()
+    files_seen = load(spark, folder, "log_lines").select("instance_id", "path").distinct()
     forwarding = files_seen.join(_routes(spark, folder).select("instance_id", "path"), ["instance_id", "path"],
                                  "left_semi")
     return reports.fleet_coverage(cls, _accounts(spark, folder), cls, configs, bound, forwarding)

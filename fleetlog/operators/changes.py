@@ -64,12 +64,24 @@ def _host_timeline(hosts: DataFrame, valid: DataFrame, log_events: bool) -> Data
     return prior_last(ev, ["account_key", "host_key"], "seq", "change_id", removed, "_host_removed_before")
 
 
-def apply_host_changes(hosts: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+def change_timeline(hosts: DataFrame, valid: DataFrame) -> DataFrame:
+    """Valid host and log changes in order per (account, host), each with the
+    host's existence before it and the last applied host removal before it.
+    Log rows carry no host toggle, so the host rows are exactly the host-only
+    timeline: one timeline serves both the host and the log replay."""
+    return _host_timeline(hosts, valid.filter("valid"), log_events=True)
+
+
+def apply_host_changes(hosts: DataFrame, valid: DataFrame,
+                       timeline: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Next host snapshot and one outcome per host change.
 
     ``hosts``: (account_key, host_key, host_pos, host_name, location);
-    ``valid``: validated changes (only valid host rows are used)."""
-    ev = _host_timeline(hosts, valid.filter("valid"), log_events=False)
+    ``valid``: validated changes (only valid host rows are used);
+    ``timeline``: :func:`change_timeline` of the same inputs, when the caller
+    already has it."""
+    tl = timeline if timeline is not None else change_timeline(hosts, valid)
+    ev = tl.filter(F.col("entity") == "host")
     is_create = F.col("op") == "create"
     name_val = F.when(is_create | ((F.col("op") == "update") & ~_empty(F.col("host_name"))),
                       F.struct(F.col("host_name").alias("v")))
@@ -100,15 +112,17 @@ def apply_host_changes(hosts: DataFrame, valid: DataFrame) -> tuple[DataFrame, D
     return out, outcomes
 
 
-def apply_log_changes(hosts: DataFrame, logs: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_log_changes(hosts: DataFrame, logs: DataFrame, valid: DataFrame,
+                      timeline: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Next log snapshot and one outcome per log change, replaying host and
     log changes together so a log create sees whether its host exists then,
     and a host removal drops the host's logs.
 
     ``logs``: (account_key, host_key, log_key, log_pos, log_name, type,
-    filename, port, follow, token)."""
-    v = valid.filter("valid")
-    tl = _host_timeline(hosts, v, log_events=True).filter(F.col("entity") == "log")
+    filename, port, follow, token); ``timeline``: as for
+    :func:`apply_host_changes`."""
+    full = timeline if timeline is not None else change_timeline(hosts, valid)
+    tl = full.filter(F.col("entity") == "log")
     init_logs = logs.filter(F.col("log_key").isNotNull()).select(
         "account_key", "host_key", "log_key", F.lit(True).alias("_init_log")).distinct()
     tl = tl.join(init_logs, ["account_key", "host_key", "log_key"], "left")
@@ -127,7 +141,7 @@ def apply_log_changes(hosts: DataFrame, logs: DataFrame, valid: DataFrame) -> tu
                          F.when(F.col("log_applied"), F.lit("applied")).otherwise(F.lit("no_op")).alias("outcome"))
 
     # Final state per log: last create/remove versus the host's last applied removal.
-    host_ev = _host_timeline(hosts, v, log_events=False)
+    host_ev = full.filter(F.col("entity") == "host")
     host_removed = host_ev.filter((F.col("op") == "remove") & F.col("host_applied")).groupBy(
         "account_key", "host_key").agg(F.max(_order()).alias("_host_removed"))
     is_create = F.col("op") == "create"

@@ -14,15 +14,27 @@ from pyspark.sql import functions as F
 from fleetlog.operators.render import slug
 
 LINE_KEY = ["instance_id", "path", "seq"]
+LINE_COLUMNS = ["instance_id", "path", "seq", "hostname", "ts", "message", "landed_at"]
 # Severity stamped on followed lines, as the forwarder config declares.
 SEVERITY = "info"
 
 
 def follow_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines (a redelivered copy counts once), marked severity info."""
-    return lines.dropDuplicates(LINE_KEY).select(
-        "instance_id", "path", "seq", "hostname", "ts", "message", "landed_at",
-        F.lit(SEVERITY).alias("severity"))
+    """Distinct lines (a redelivered copy counts once), marked severity info.
+
+    A redelivered line repeats the whole row, so copies are removed with a
+    hash aggregate over the row.  Keeping one row per key with
+    ``dropDuplicates(LINE_KEY)`` would carry the text columns in a
+    ``first`` buffer, which Spark can only aggregate by sorting every line."""
+    return lines.select(*LINE_COLUMNS).distinct().withColumn("severity", F.lit(SEVERITY))
+
+
+def routed_only(lines: DataFrame, route_table: DataFrame) -> DataFrame:
+    """Lines of files that have a route, before any deduplication, so the
+    deduplication shuffle carries only the lines that will be forwarded.
+    The route keys are joined as a broadcast when their measured size
+    allows, making this a map-side filter."""
+    return lines.join(route_table.select("instance_id", "path").distinct(), ["instance_id", "path"], "left_semi")
 
 
 def routes(bindings: DataFrame, catalog: DataFrame) -> DataFrame:
