@@ -549,8 +549,9 @@ def decommission_plan(spark: SparkSession, folder: str, targets: DataFrame) -> D
 
 # ---------------------------------------------------------------- line stream (batch form)
 
-def _lines(spark, folder):
-    return lines_ops.follow_lines(load(spark, folder, "log_lines"))
+def _lines(spark, folder, *columns):
+    """Distinct lines with the key columns and ``columns`` (all when none are named)."""
+    return lines_ops.follow_lines(load(spark, folder, "log_lines"), columns or lines_ops.LINE_COLUMNS)
 
 
 @shared_input
@@ -561,7 +562,7 @@ def _routes(spark, folder):
 def _routed(spark, folder):
     rt = _routes(spark, folder)
     raw = lines_ops.routed_only(load(spark, folder, "log_lines"), rt)
-    return lines_ops.route_lines(lines_ops.follow_lines(raw), rt)
+    return lines_ops.route_lines(lines_ops.follow_lines(raw, ["hostname", "ts", "message"]), rt)
 
 
 def _rules_and_invalid(spark, folder):
@@ -590,7 +591,8 @@ def route_lines(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def unrouted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines without a route, per machine and file, with the reason."""
-    return lines_ops.unrouted_lines(_lines(spark, folder), _routes(spark, folder), _configs(spark, folder),
+    return lines_ops.unrouted_lines(_lines(spark, folder, *lines_ops.LINE_KEY), _routes(spark, folder),
+                                    _configs(spark, folder),
                                     _catalog(spark, folder))
 
 
@@ -605,7 +607,7 @@ def frame_lines_slug(spark: SparkSession, folder: str) -> DataFrame:
     """Outbound records, slug dialect."""
     tagged = render.assign_file_tags(_catalog(spark, folder))
     table = lines_ops.slug_routes(_configs(spark, folder), tagged)
-    return lines_ops.frame_lines_slug(_lines(spark, folder), table)
+    return lines_ops.frame_lines_slug(_lines(spark, folder, "hostname", "message"), table)
 
 
 @job
@@ -625,13 +627,13 @@ def invalid_label_rules(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines more than an hour late, per machine and hour."""
-    return lines_ops.late_lines(_lines(spark, folder))
+    return lines_ops.late_lines(_lines(spark, folder, "ts", "landed_at"))
 
 
 @job
 def line_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and bytes per machine, file and hour."""
-    return lines_ops.line_volume(_lines(spark, folder))
+    return lines_ops.line_volume(_lines(spark, folder, "ts", "message"))
 
 
 # ---------------------------------------------------------------- line stream (streaming form)
@@ -774,13 +776,13 @@ def silent_logs(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def top_talkers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Busiest files per day."""
-    return reports.top_talkers(_lines(spark, folder), k)
+    return reports.top_talkers(_lines(spark, folder, "ts"), k)
 
 
 @job
 def error_rate_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly error share per service."""
-    return reports.error_rate_by_service(_lines(spark, folder))
+    return reports.error_rate_by_service(_lines(spark, folder, "ts", "message"))
 
 
 @job
@@ -793,17 +795,17 @@ def label_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival lag percentiles per region and day."""
-    return reports.ingest_lag_quantiles(_lines(spark, folder),
+    return reports.ingest_lag_quantiles(_lines(spark, folder, "ts", "landed_at"),
                                         cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots")))
 
 
 @job
 def distinct_messages_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages per machine file."""
-    return reports.distinct_messages_per_file(_lines(spark, folder))
+    return reports.distinct_messages_per_file(_lines(spark, folder, "message"))
 
 
 @job
 def top_message_patterns(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Most frequent message shapes per file name."""
-    return reports.top_message_patterns(_lines(spark, folder), k)
+    return reports.top_message_patterns(_lines(spark, folder, "message"), k)

@@ -19,14 +19,18 @@ LINE_COLUMNS = ["instance_id", "path", "seq", "hostname", "ts", "message", "land
 SEVERITY = "info"
 
 
-def follow_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines (a redelivered copy counts once), marked severity info.
-
-    A redelivered line repeats the whole row, so copies are removed with a
-    hash aggregate over the row.  Keeping one row per key with
-    ``dropDuplicates(LINE_KEY)`` would carry the text columns in a
-    ``first`` buffer, which Spark can only aggregate by sorting every line."""
-    return lines.select(*LINE_COLUMNS).distinct().withColumn("severity", F.lit(SEVERITY))
+def follow_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] = tuple(LINE_COLUMNS)) -> DataFrame:
+    """Distinct lines (a redelivered copy counts once), marked severity info,
+    with the key columns and ``columns``.
+
+    A redelivered line repeats the whole row, so the distinct rows of any
+    projection that keeps the line key are exactly the distinct lines.
+    Deduplicating the projection keeps only the needed columns in the
+    shuffle and runs as a hash aggregate; ``dropDuplicates(LINE_KEY)``
+    would carry text columns in a ``first`` buffer, which Spark can only
+    aggregate by sorting every line."""
+    cols = LINE_KEY + [c for c in columns if c not in LINE_KEY]
+    return lines.select(*cols).distinct().withColumn("severity", F.lit(SEVERITY))
 
 
 def routed_only(lines: DataFrame, route_table: DataFrame) -> DataFrame:
