@@ -45,14 +45,17 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the session names none (local runs and
-    tests) a fresh temporary folder is made and registered as the checkpoint
-    folder.
+    every executor can reach; a cluster session without it is an error, as a
+    folder local to the driver machine would not survive lost executors.
+    Only a local session without one (local runs and tests) gets a fresh
+    temporary folder, registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="fleetlog-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
