@@ -638,13 +638,17 @@ def line_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- line stream (streaming form)
 
-def _run(spark, name, start):
+def _run_query(spark, name, start):
     paths = StreamPaths(new_run_dir(spark, name))
     q = start(paths)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return paths
+    return paths, q
+
+
+def _run(spark, name, start):
+    return _run_query(spark, name, start)[0]
 
 
 def _follow(spark, folder):
@@ -677,12 +681,18 @@ def stream_forward_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def label_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming label counts per (log, label, hour), complete output."""
+def label_counts(spark: SparkSession, folder: str, mode: str = "complete",
+                 watermark: str = stream_jobs.DEFAULT_WATERMARK) -> DataFrame:
+    """Streaming label counts per (log, label, hour) with a lateness bound.
+    ``complete`` output gives the final count of every bucket; ``append``
+    emits a bucket once the watermark passes it.  Rows dropped as late are
+    counted per micro-batch in the run's ``late`` side output."""
     ensure_utc(spark)
     followed = _followed(spark, folder)
     rt, rs = _routes(spark, folder), _rule_sets(spark, folder)
-    paths = _run(spark, "label-counts", lambda p: stream_jobs.start_label_counts(followed, rt, rs, p))
+    paths, q = _run_query(spark, "label-counts", lambda p: stream_jobs.start_label_counts(
+        followed, rt, rs, p, mode=mode, watermark=watermark))
+    stream_jobs.write_dropped_late_rows(spark, q, paths)
     return spark.read.parquet(paths.sink("counts")).select("log_key", "label_id", "bucket_start", "lines")
 
 
