@@ -19,7 +19,7 @@ from fleetlog.operators import changes, export, render, selection
 from fleetlog.operators import files as file_ops
 from fleetlog.operators.login import pick_login as pick_login_op
 from fleetlog.functions.regex import distinct_patterns, invalid_patterns
-from fleetlog.plans import apply_sync, decommission, discover, reports, sync
+from fleetlog.plans import apply_sync, decommission, discover, reports, snapshots, sync
 from fleetlog.plans import inventory as inv_plans
 from fleetlog.session import ensure_utc, new_run_dir
 from fleetlog.sources import catalog as catalog_src
@@ -317,6 +317,14 @@ def sync_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return log_plan.select("instance_id", "action", "host_key", "path", "path_action")
 
 
+def write_sync_plan(spark: SparkSession, folder: str, out_dir: str, on_orphan: str = "recreate") -> str:
+    """Publish the host plan and the log plan of a sync run as tables under
+    a new directory of ``out_dir``.  Returns the directory."""
+    host_plan, log_plan = _plan(spark, folder, on_orphan)
+    return snapshots.write_tables({"host_plan": host_plan, "log_plan": log_plan},
+                                  snapshots.new_snapshot_dir(out_dir, "sync-plan"))
+
+
 @job
 def plan_sync_hosts(spark: SparkSession, folder: str, on_orphan: str = "recreate") -> DataFrame:
     """Host-level sync plan."""
@@ -445,6 +453,17 @@ def apply_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.join_snapshot(hosts, logs)
 
 
+def write_catalog_changes(spark: SparkSession, folder: str, out_dir: str) -> str:
+    """Apply the change table and publish the result under a new directory
+    of ``out_dir``: the next catalog snapshot (``hosts``, ``logs``) and one
+    outcome per host or log change (``outcomes``).  Returns the directory."""
+    hosts, host_out = _host_changes(spark, folder)
+    logs, log_out = _log_changes(spark, folder)
+    outcomes = changes.change_outcomes(_valid(spark, folder), host_out, log_out)
+    return snapshots.write_tables({"hosts": hosts, "logs": logs, "outcomes": outcomes},
+                                  snapshots.new_snapshot_dir(out_dir, "catalog"))
+
+
 @shared_input
 def _label_catalog(spark, folder):
     return label_src.read_label_catalog(load(spark, folder, "label_dumps"))
@@ -504,6 +523,16 @@ def render_after_sync(spark: SparkSession, folder: str, endpoint: str = render.D
     return apply_sync.render_after_sync(log_plan, snap, endpoint=endpoint, poll_seconds=poll_seconds)
 
 
+def write_sync_results(spark: SparkSession, folder: str, out_dir: str) -> str:
+    """Publish a whole sync under a new directory of ``out_dir``: the log
+    plan, the next catalog snapshot and one forwarder config per synced
+    machine (a table, not a file per machine).  Returns the directory."""
+    log_plan, snap = next_catalog_after_sync(spark, folder)
+    return snapshots.write_tables(
+        {"log_plan": log_plan, "catalog": snap, "configs": render_after_sync(spark, folder)},
+        snapshots.new_snapshot_dir(out_dir, "sync"))
+
+
 @job
 def refresh_inventory(spark: SparkSession, folder: str, require_sudo: bool = True) -> DataFrame:
     """Rebuilt inventory records from this run's observations."""
