@@ -210,6 +210,14 @@ def discover_fleet(spark: SparkSession, folder: str,
                                    rules, key_dirs)
 
 
+def write_discovered_ssh_config(spark: SparkSession, folder: str, out_dir: str) -> str:
+    """Discover the fleet and write its SSH config as one text file under a
+    new directory of ``out_dir``.  Returns the directory."""
+    target = snapshots.new_snapshot_dir(out_dir, "ssh-config")
+    discover.write_ssh_config(discover_fleet(spark, folder), target)
+    return target
+
+
 @job
 def render_stanzas(spark: SparkSession, folder: str) -> DataFrame:
     """SSH config text per (eligible instance, matching rule)."""

@@ -35,11 +35,14 @@ def discover_fleet(snapshots: DataFrame, key_files: DataFrame,
 
 
 def write_ssh_config(stanzas: DataFrame, path: str) -> None:
-    """Write the stanzas as one SSH config text file (instance, rule order).
-
-    The text is assembled by a single ordered aggregation; an SSH config is
-    read by one admin machine, so one file is the intended output."""
-    ordered = stanzas.select(F.struct("instance_id", "rule_pos", "stanza").alias("s"))
-    text = ordered.agg(F.array_join(F.transform(F.array_sort(F.collect_list("s")), lambda s: s["stanza"]), "")
-                       .alias("value"))
-    text.coalesce(1).write.mode("errorifexists").text(path)
+    """Write the stanzas as one SSH config text file, in (instance, rule)
+    order, into the new directory ``path``.
+
+    An SSH config is read by one admin machine, so one file is the intended
+    output.  The rows are sorted in parallel (range partitioning) and then
+    streamed by a single writer task that reads the sorted partitions in
+    order, holding one stanza at a time.  Each stanza ends with an empty
+    line; the text writer adds the final line end itself."""
+    text = F.expr("substring(stanza, 1, length(stanza) - 1)")
+    (stanzas.orderBy("instance_id", "rule_pos").select(text.alias("value"))
+     .coalesce(1).write.mode("errorifexists").text(path))

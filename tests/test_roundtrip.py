@@ -2,6 +2,8 @@
 to their host key and bindings, exported catalogs read back to the same
 hosts and logs, and rendered SSH stanzas parse back to their fields."""
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -79,3 +81,16 @@ def test_rendered_stanzas_parse_back(spark, data_dir):
     want = sorted((r.instance_id, r.rn - 1, r.ip_address, r.user, r.identity_file, r.log_filter)
                   for r in ranked.collect())
     assert got == want
+
+
+def test_written_ssh_config_file_parses_back(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    out = jobs.write_discovered_ssh_config(spark, folder, str(tmp_path))
+    files = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(files) == 1
+    text = open(os.path.join(out, files[0]), encoding="utf-8").read()
+    found = jobs.discover_fleet(spark, folder)
+    ordered = sorted((r.instance_id, r.rule_pos, r.stanza) for r in found.collect())
+    assert text == "".join(s for _, _, s in ordered)
+    parsed = stanzas.read_stanzas(spark.createDataFrame([("ssh_config", text)], "config_file string, body string"))
+    assert parsed.count() == len(ordered)
