@@ -26,12 +26,17 @@ def _compiles(spark: SparkSession, patterns: list[str]) -> bool:
         return False
 
 
+# Patterns tested by one probe query; bounds the size of each probe's plan.
+PROBE_CHUNK = 256
+
+
 def invalid_patterns(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
-    """The patterns that do not compile as Java regexes (bisecting the list,
-    so a valid list costs a single probe)."""
+    """The patterns that do not compile as Java regexes.  They are probed in
+    chunks of at most ``PROBE_CHUNK``, and a failing chunk is bisected, so
+    valid patterns cost one small probe per chunk."""
     todo = sorted({p for p in patterns if p is not None})
     bad: list[str] = []
-    stack = [todo] if todo else []
+    stack = [todo[i:i + PROBE_CHUNK] for i in range(0, len(todo), PROBE_CHUNK)]
     while stack:
         group = stack.pop()
         if _compiles(spark, group):

@@ -79,3 +79,10 @@ def test_lag_percentiles_are_close_to_exact_ranks(spark, data_dir):
             # The sketch returns a value whose rank is within n / accuracy of the exact rank.
             rank = sum(1 for x in lags if x <= value)
             assert abs(rank - math.ceil(q * n)) <= max(1, n // 10000) + 1, (key, q, rank, n)
+
+
+def test_invalid_patterns_found_among_many(spark):
+    from fleetlog.functions.regex import PROBE_CHUNK, invalid_patterns
+    # Made-up rule patterns: many valid ones and two that do not compile.
+    pats = [f"svc{i}=\\d+" for i in range(PROBE_CHUNK * 2 + 5)] + ["(unclosed", "x["]
+    assert invalid_patterns(spark, pats) == ["(unclosed", "x["]
