@@ -304,18 +304,21 @@ def _plan(spark, folder, on_orphan="recreate"):
     return _host_plan(spark, folder, on_orphan), _log_plan(spark, folder, on_orphan)
 
 
+@shared_input
+def _found_paths(spark, folder):
+    return sync.classify_found_paths(_filters(spark, folder), _files(spark, folder), _configs(spark, folder),
+                                     _catalog(spark, folder))
+
+
 @shared_input
 def _host_plan(spark, folder, on_orphan="recreate"):
-    host_plan, _ = sync.plan_sync(_filters(spark, folder), _files(spark, folder), _configs(spark, folder),
-                                  _catalog(spark, folder), on_orphan=on_orphan)
-    return host_plan
+    return sync.host_plan_of(_found_paths(spark, folder), _filters(spark, folder), _configs(spark, folder),
+                             _catalog(spark, folder), on_orphan)
 
 
 @shared_input
 def _log_plan(spark, folder, on_orphan="recreate"):
-    _, log_plan = sync.plan_sync(_filters(spark, folder), _files(spark, folder), _configs(spark, folder),
-                                 _catalog(spark, folder), on_orphan=on_orphan)
-    return log_plan
+    return sync.log_plan_of(_found_paths(spark, folder), _host_plan(spark, folder, on_orphan))
 
 
 @job
