@@ -692,9 +692,17 @@ def _run(spark, name, start):
 
 
 def _follow(spark, folder):
+    """Run the follow stream over the landed lines once per session and
+    export folder; its sink is complete and exactly-once after an
+    ``availableNow`` run, so later jobs of the session read it."""
     ensure_utc(spark)
-    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
-    return _run(spark, "follow-lines", lambda p: stream_jobs.start_follow_lines(stream, p))
+    key = (spark.sparkContext.applicationId, "follow", folder, _folder_signature(folder))
+    paths = _CACHE.get(key)
+    if paths is None:
+        stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+        paths = _run(spark, "follow-lines", lambda p: stream_jobs.start_follow_lines(stream, p))
+        _CACHE[key] = paths
+    return paths
 
 
 def _followed(spark, folder):
