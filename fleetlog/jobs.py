@@ -511,11 +511,19 @@ def _sync_catalog(spark, folder):
     return catalog_src.flatten_catalog(cur, complete=catalog_src.complete_for_sync)
 
 
+@shared_input
+def _sync_snapshot(spark, folder):
+    _, log_plan = _plan(spark, folder)
+    return apply_sync.apply_sync_plan(log_plan, _sync_catalog(spark, folder), _accounts(spark, folder))
+
+
 @job
 def next_catalog_after_sync(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(log plan, next catalog snapshot) of a sync run."""
+    """(log plan, next catalog snapshot) of a sync run; the snapshot is
+    computed once per session and shared by the jobs that apply or render it
+    (its new keys are derived, so recomputing would give the same rows)."""
     _, log_plan = _plan(spark, folder)
-    return log_plan, apply_sync.apply_sync_plan(log_plan, _sync_catalog(spark, folder), _accounts(spark, folder))
+    return log_plan, _sync_snapshot(spark, folder)
 
 
 @job
