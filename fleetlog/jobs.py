@@ -574,6 +574,15 @@ def refreshed_inventory_docs(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_inventory(merged)
 
 
+def write_refreshed_inventory(spark: SparkSession, folder: str, out_dir: str) -> str:
+    """Publish the refreshed inventory, one JSON document per account
+    (``inventory``), and the saved records that could not be loaded
+    (``rejects``) under a new directory of ``out_dir``.  Returns it."""
+    return snapshots.write_tables(
+        {"inventory": refreshed_inventory_docs(spark, folder), "rejects": read_inventory_rejects(spark, folder)},
+        snapshots.new_snapshot_dir(out_dir, "inventory"))
+
+
 @job
 def upsert_instances(spark: SparkSession, folder: str) -> DataFrame:
     """Saved inventory merged with one update per cloud sighting."""

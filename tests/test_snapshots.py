@@ -34,3 +34,11 @@ def test_an_existing_snapshot_is_never_overwritten(spark, tmp_path):
     with pytest.raises(Exception):
         snapshots.write_tables({"t": df}, target)
     assert spark.read.parquet(f"{target}/t").count() == 3
+
+
+def test_refreshed_inventory_is_published_per_account(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+    out = jobs.write_refreshed_inventory(spark, folder, str(tmp_path))
+    docs = spark.read.parquet(f"{out}/inventory")
+    assert docs.count() == docs.select("account_key").distinct().count() > 0
+    assert spark.read.parquet(f"{out}/rejects").count() == jobs.read_inventory_rejects(spark, folder).count()
