@@ -75,3 +75,25 @@ def test_recreated_host_starts_without_its_old_logs(spark):
     next_logs, log_out = changes.apply_log_changes(hosts, logs, valid)
     assert {r.log_key for r in next_logs.collect()} == {"l2"}
     assert {r.change_id: r.outcome for r in log_out.collect()} == {3: "no_op"}
+
+
+def _label_change(cid, seq, op, label_id=None, label_name=None, color=None):
+    return (cid, "a", seq, "label", op, None, None, None, None, None, None, None, None, label_id, label_name, color,
+            None, T)
+
+
+def test_labels_get_or_create_by_name_in_seq_order(spark):
+    labels = spark.createDataFrame([
+        ("a", "id1", 0, "error", "error", "", "red", "bar", True),
+        ("a", "id2", 1, "warn", "warn", "", "yellow", "bar", True),
+    ], "account_key string, label_id string, label_pos int, name string, title string, desc string, color string, "
+       "vtype string, active boolean")
+    rows = [_label_change(1, 1, "create", label_name="error", color="blue"),   # exists: kept as is
+            _label_change(2, 2, "remove", label_id="id2"),
+            _label_change(3, 3, "create", label_name="warn", color="orange"),  # removed before: created anew
+            _label_change(4, 4, "create", label_name="warn", color="green"),   # exists now: no second label
+            _label_change(5, 5, "remove", label_id="missing"),                 # no-op
+            _label_change(6, 6, "create", label_name="info", color="grey")]
+    valid = changes.validate_changes(spark.createDataFrame(rows, CHANGE))
+    got = sorted((r.name, r.color, r.vtype, r.is_new) for r in changes.apply_label_changes(labels, valid).collect())
+    assert got == [("error", "red", "bar", False), ("info", "grey", "bar", True), ("warn", "orange", "bar", True)]
