@@ -97,3 +97,29 @@ def test_labels_get_or_create_by_name_in_seq_order(spark):
     valid = changes.validate_changes(spark.createDataFrame(rows, CHANGE))
     got = sorted((r.name, r.color, r.vtype, r.is_new) for r in changes.apply_label_changes(labels, valid).collect())
     assert got == [("error", "red", "bar", False), ("info", "grey", "bar", True), ("warn", "orange", "bar", True)]
+
+
+def _rule_change(cid, seq, op, host_key, log_name, rule_name, pattern=None, label_id=None):
+    return (cid, "a", seq, "rule", op, host_key, None, None, None, log_name, None, None, None, label_id, rule_name,
+            None, pattern, T)
+
+
+def test_rules_attach_to_the_first_log_and_removes_take_the_first_rule(spark):
+    logs = spark.createDataFrame([("h1", "app", "L1", 0), ("h1", "app", "L9", 1), ("h1", "db", "L2", 2)],
+                                 "host_key string, log_name string, log_key string, log_pos int")
+    rules = spark.createDataFrame([
+        ("L1", "slow", "k0", 0, "old-a", ["x"]),
+        ("L1", "slow", "k1", 1, "old-b", ["x"]),
+        ("L2", "err", "k2", 0, "ERROR", ["y"]),
+    ], "log_key string, rule_name string, rule_key string, rule_pos int, pattern string, label_ids array<string>")
+    rows = [_rule_change(1, 1, "create", "h1", "app", "slow", "new-c", "z"),  # appended on L1, the first 'app'
+            _rule_change(2, 2, "remove", "h1", "app", "slow"),                  # drops old-a
+            _rule_change(3, 3, "remove", "h1", "db", "err"),                    # drops L2's only rule
+            _rule_change(4, 4, "remove", "h1", "db", "err"),                    # nothing left: no-op
+            _rule_change(5, 5, "create", "h1", "db", "err", "FATAL", "y"),      # new rule after the no-op
+            _rule_change(6, 6, "create", "h1", "gone", "err", "x", "y")]        # unknown log: no-op
+    valid = changes.validate_changes(spark.createDataFrame(rows, CHANGE))
+    got = sorted((r.log_key, r.rule_name, r.pattern, tuple(r.label_ids), r.is_new)
+                 for r in changes.apply_label_rule_changes(logs, rules, valid).collect())
+    assert got == [("L1", "slow", "new-c", ("z",), True), ("L1", "slow", "old-b", ("x",), False),
+                   ("L2", "err", "FATAL", ("y",), True)]
