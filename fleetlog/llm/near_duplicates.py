@@ -1,20 +1,22 @@
 """Near-duplicate documents by bottom-k sketches, with exact confirmation.
 
 A document is the set of its word shingles.  One hash function gives every
-shingle a value whose leading bits say how frequent its words are in the
+shingle a value whose leading bits say how frequent the shingle is in the
 corpus, so the smallest values of a set are its rarest shingles.  The sketch
 of a set of n shingles keeps its n - ceil(t * n) + 1 smallest values: two
 sets with a similarity of t or more always share one of them, whatever the
 order.  That makes the search lossless, and rare values first keep the
-inverted lists short.
+inverted lists short.  The smallest value that two such sets share is even
+among the first n - ceil(2 * t / (1 + t) * n) + 1 of the smaller set, the
+core of its sketch.
 
 1. Documents with equal sets become one class.
 2. Groups of near copies are joined to one member each, found by the hash of
    three neighbouring values, so that no group is expanded into all pairs.
-3. The inverted lists of sketch values count the overlap of every remaining
-   pair across those groups.  Both sketches are complete up to the smaller of
-   their last values, which bounds the overlap of the full sets; pairs that
-   cannot reach the threshold go.
+3. The inverted lists count how much of one's core is in the other's sketch,
+   for every remaining pair across those groups.  Both are complete up to the
+   smaller of their last values, which bounds the overlap of the full sets;
+   pairs that cannot reach the threshold go.
 4. The full sets of the remaining pairs decide.
 """
 
@@ -32,58 +34,65 @@ from fleetlog.llm.common import Scratch, small_side
 from fleetlog.llm.components import connected
 from fleetlog.llm.shingles import chunks, mix, shingle_hashes, word_hashes
 
-#: Words are counted in so many buckets; a constant table of 64 KB.
-_BUCKET_BITS = 16
-#: A set with fewer shingles is only similar enough to an equal set.
+#: Shingles are counted in so many buckets: a constant table of 4 MB, which
+#: is summed up in so many slices.
+_BUCKET_BITS, _SLICES = 22, 256
 _BANDS, _FEW_BANDS, _FEW = 8, 2, 24
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << _BUCKET_BITS, np.int64)
+def _counter(size: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _BUCKET_BITS, np.uint32)
+        for batch in batches:
+            for _, _, data, offsets in chunks(batch.column(0)):
+                buckets = shingle_hashes(word_hashes(data, offsets)[0], size) >> np.uint64(64 - _BUCKET_BITS)
+                used, n = np.unique(buckets.astype(np.uint32), return_counts=True)
+                counts[used] += n.astype(np.uint32)
+        if counts.any():
+            yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()), "counts": [x.tobytes() for x in np.split(counts, _SLICES)]})
+    return count
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for _, _, data, offsets in chunks(batch.column(0)):
-            words, _ = word_hashes(data, offsets)
-            counts += np.bincount((words >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64), minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"bucket": used.astype(np.int32), "n": counts[used]})
+        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.float64)
+    classes = [np.minimum(np.round(8 * np.log2(1 + x)), 255).astype(np.uint8).tobytes() for x in sums.values()]
+    yield pa.record_batch({"slice": pa.array(list(sums), pa.int32()), "classes": pa.array(classes, pa.binary())})
 
 
-def word_frequency_classes(texts: DataFrame) -> np.ndarray:
-    """Four times the binary logarithm of how often each bucket's words occur
-    in the one column of ``texts``; 2**16 small numbers at any corpus size."""
-    rows = texts.mapInArrow(_count_words, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
-    classes = np.zeros(1 << _BUCKET_BITS, np.uint64)
-    for bucket, n in rows:
-        classes[bucket] = round(4 * np.log2(1 + n))
-    return classes
+def frequency_classes(texts: DataFrame, size: int) -> np.ndarray:
+    """Eight times the binary logarithm of how often the shingles of each
+    bucket occur in the one column of ``texts``, in a byte each."""
+    slices = texts.mapInArrow(_counter(size), "slice int, counts binary").repartition("slice").mapInArrow(
+        _add_up, "slice int, classes binary").collect()
+    return np.frombuffer(b"".join(bytes(c) for _, c in sorted(slices)) or bytes(1 << _BUCKET_BITS), np.uint8)
 
 
 def _values(words: np.ndarray, size: int, classes: np.ndarray) -> np.ndarray:
-    """63-bit shingle values: 11 bits of word frequency, then 52 of hash."""
+    """63-bit shingle values: 8 bits of frequency, then 55 of hash."""
     hashes = shingle_hashes(words, size)
-    common = classes[words >> np.uint64(64 - _BUCKET_BITS)]
-    total = np.zeros(len(hashes), np.uint64)
-    for k in range(size):
-        total += common[k:k + len(hashes)]
-    return np.minimum(total, np.uint64(2047)) << np.uint64(52) | hashes >> np.uint64(12)
+    return classes[hashes >> np.uint64(64 - _BUCKET_BITS)].astype(np.uint64) << np.uint64(55) | hashes >> np.uint64(9)
 
 
 def _whole(words: np.ndarray) -> np.ndarray:
     """The one shingle of a text with fewer words than a shingle has."""
-    return mix(shingle_hashes(words, len(words)) + np.uint64(len(words))) >> np.uint64(12)
+    return mix(shingle_hashes(words, len(words)) + np.uint64(len(words))) >> np.uint64(9)
 
 
 def _bands(values: np.ndarray) -> np.ndarray:
     """Hashes of the three smallest values in equal slices of the hash range."""
     bands = _BANDS if len(values) >= _FEW else _FEW_BANDS
-    hashes = np.sort(values << np.uint64(12))
+    hashes = np.sort(values << np.uint64(9))
     starts = np.searchsorted(hashes, np.arange(bands, dtype=np.uint64) * np.uint64((1 << 64) // bands))
     starts = starts[starts + 3 <= np.append(starts[1:], len(hashes))]
     return mix(mix(mix(hashes[starts]) + hashes[starts + 1]) + hashes[starts + 2] + np.uint64(bands))
 
 
-def _sketcher(size: int, percent: int, classes: np.ndarray):
+def _sketcher(size: int, percent: int, shared):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = shared.value
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column(1)):
                 words, at = word_hashes(data, offsets)
@@ -141,7 +150,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     scratch, result = Scratch(spark, "near-duplicates"), Scratch(spark, "components")
-    classes = word_frequency_classes(texts.select("text"))
+    classes = spark.sparkContext.broadcast(frequency_classes(texts.select("text"), shingle_words))
     sketches = scratch.save(texts.mapInArrow(
         _sketcher(shingle_words, percent, classes),
         "doc long, n long, digest binary, sketch array<long>, bands array<long>"))
@@ -167,21 +176,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     star_links = scratch.save(similar(stars.select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct()))
     groups = connected(star_links, scratch)
 
-    # Inverted lists of the values that more than one document retains.
-    postings = distinct.select("doc", "n", F.size("sketch").alias("kept"), F.element_at("sketch", -1).alias("last"),
-                               F.explode("sketch").alias("value"))
-    shared = postings.groupBy("value").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    lists = scratch.save(postings.join(shared.select("value"), "value").join(
+    # Inverted lists of the values that one document has in its core and
+    # another one in its sketch.
+    core = F.col("n") - F.ceil(F.col("n") * (2 * percent) / (100 + percent)).cast("long") + 1
+    postings = distinct.where(F.size("sketch") > 0).select("doc", "n", core.alias("core"), F.size("sketch").alias("kept"), F.element_at("sketch", core.cast("int")).alias("core_last"),
+        F.element_at("sketch", -1).alias("last"), F.posexplode("sketch").alias("at", "value"))
+    met = postings.groupBy("value").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.min(F.col("at") - F.col("core")).alias("core"))
+    lists = scratch.save(postings.join(met.where("low < high and core < 0").select("value"), "value").join(
         groups.select(F.col("node").alias("doc"), "component"), "doc", "left").withColumn(
         "component", F.coalesce("component", "doc")))
-    # Pairs of groups that meet in a list, then their members' pairs.
-    met = lists.select("value", "component").distinct()
-    a, b = (lists.select("value", *[F.col(c).alias(f"{c}_{x}") for c in ("component", "doc", "n", "kept", "last")]) for x in "ab")
-    crossing = met.select("value", F.col("component").alias("component_a")).join(
-        met.select("value", F.col("component").alias("component_b")), "value").where("component_a < component_b")
+
+    # Pairs of groups that meet in a list, then their members' pairs: a has the
+    # smaller set (or the smaller id) and b the larger one.
+    of = lambda x, rows, kept, last: rows.select("value", *[F.col(c).alias(f"{name}_{x}") for name, c in (
+        ("component", "component"), ("doc", "doc"), ("n", "n"), ("kept", kept), ("last", last))])
+    a, b = of("a", lists.where("at < core"), "core", "core_last"), of("b", lists, "kept", "last")
+    crossing = a.select("value", "component_a").distinct().join(b.select("value", "component_b").distinct(), "value").where(
+        "component_a <> component_b")
+    ordered = F.struct("n_a", "doc_a") < F.struct("n_b", "doc_b")
     overlaps = crossing.join(a, ["value", "component_a"]).join(b, ["value", "component_b"]).where(
-        near_in_size("n_a", "n_b")).groupBy("doc_a", "doc_b", "n_a", "n_b", "kept_a", "kept_b", "last_a", "last_b").agg(
-        F.count(F.lit(1)).alias("seen"))
+        ordered & near_in_size("n_a", "n_b")).groupBy("doc_a", "doc_b").agg(
+        F.count(F.lit(1)).alias("seen"), *[F.first(f"{c}_{x}").alias(f"{c}_{x}") for c in ("n", "kept", "last") for x in "ab"])
     most = F.col("seen") + F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a") - F.col("kept_a")).otherwise(
         F.col("n_b") - F.col("kept_b"))
     possible = overlaps.where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
