@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.llm.common import Scratch, small_side
@@ -37,7 +37,11 @@ from fleetlog.llm.shingles import chunks, mix, shingle_hashes, word_hashes
 #: Shingles are counted in so many buckets: a constant table of 4 MB, which
 #: is summed up in so many slices.
 _BUCKET_BITS, _SLICES = 22, 256
+#: Sets have eight bands, or two with fewer than 24 shingles.
 _BANDS, _FEW_BANDS, _FEW = 8, 2, 24
+#: How often near copies are compared with a member of their bands, at most.
+#: What is still apart then is found by the inverted lists.
+_STARS = 2
 
 
 def _counter(size: int):
@@ -169,40 +173,62 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def near_in_size(a: str, b: str):
         return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
-    # Near copies: each document with the first one of any band it is in.
+    # Near copies: each document with one member of every band it is in.  The
+    # first choice is the member whose own bands have most documents: edits take
+    # a copy out of bands, so that is the one closest to the common original.
+    # Those still apart are compared with others.
     bands = distinct.select("doc", "n", F.explode("bands").alias("band"))
-    first = bands.groupBy("band").agg(F.min(F.struct("doc", "n")).alias("first"), F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    stars = bands.join(first, "band").where(F.col("doc") > F.col("first.doc")).where(near_in_size("n", "first.n"))
-    star_links = scratch.save(similar(stars.select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct()))
-    groups = connected(star_links, scratch)
+    bands = bands.join(bands.groupBy("band").count().where("count > 1"), "band")
+    bands = scratch.save(bands.withColumn("company", F.sum("count").over(Window.partitionBy("doc"))).drop("count"))
+    groups = bands.select("doc", F.col("doc").alias("component")).distinct()
+    star_links = None
+    for turn in range(_STARS):
+        placed = bands.join(groups, "doc")
+        chosen = F.xxhash64("doc", "band", F.lit(turn)) if turn else -F.col("company")
+        centres = placed.groupBy("band").agg(F.min(F.struct(chosen.alias("order"), "doc", "n", "component")).alias("centre"))
+        pairs = placed.join(centres, "band").where(F.col("component") != F.col("centre.component")).where(near_in_size("n", "centre.n"))
+        found = scratch.save(similar(pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct()))
+        if found.isEmpty():
+            break
+        star_links = found if star_links is None else star_links.union(found)
+        linked = connected(star_links, scratch)
+        groups = scratch.save(bands.select("doc").distinct().join(linked, F.col("doc") == F.col("node"), "left").select(
+            "doc", F.coalesce("component", "doc").alias("component")))
 
     # Inverted lists of the values that one document has in its core and
     # another one in its sketch.
-    core = F.col("n") - F.ceil(F.col("n") * (2 * percent) / (100 + percent)).cast("long") + 1
-    postings = distinct.where(F.size("sketch") > 0).select("doc", "n", core.alias("core"), F.size("sketch").alias("kept"), F.element_at("sketch", core.cast("int")).alias("core_last"),
-        F.element_at("sketch", -1).alias("last"), F.posexplode("sketch").alias("at", "value"))
-    met = postings.groupBy("value").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.min(F.col("at") - F.col("core")).alias("core"))
-    lists = scratch.save(postings.join(met.where("low < high and core < 0").select("value"), "value").join(
-        groups.select(F.col("node").alias("doc"), "component"), "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc")))
+    core = F.col("n") - F.ceil(F.col("n") * (2 * percent) / (100 + percent)).cast("int") + 1
+    sketched = distinct.where(F.size("sketch") > 0).withColumn("core", core.cast("int"))
+    postings = sketched.select("doc", "core", F.posexplode("sketch").alias("at", "value")).select(
+        "value", "doc", (F.col("at") < F.col("core")).alias("in_core"))
+    shared = postings.groupBy("value").agg(
+        F.count(F.lit(1)).alias("docs"), F.max("in_core").alias("in_core"), F.min("doc").alias("first"),
+        F.bit_xor(F.xxhash64("doc", "in_core")).alias("members")).where("docs > 1 and in_core")
+    # The shingles of a passage are in the same documents: equal lists are one.
+    shared = shared.groupBy("docs", "first", "members").agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("lists"))
+    about = scratch.save(sketched.select(
+        "doc", "n", "core", F.size("sketch").alias("kept"), F.element_at("sketch", F.col("core")).alias("core_last"),
+        F.element_at("sketch", -1).alias("last")).join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")))
+    lists = scratch.save(postings.join(shared.select("value", "lists"), "value").join(small_side(about), "doc"))
 
     # Pairs of groups that meet in a list, then their members' pairs: a has the
     # smaller set (or the smaller id) and b the larger one.
-    of = lambda x, rows, kept, last: rows.select("value", *[F.col(c).alias(f"{name}_{x}") for name, c in (
+    of = lambda x, rows, kept, last: rows.select("value", F.col("lists").alias(f"lists_{x}"), *[F.col(c).alias(f"{name}_{x}") for name, c in (
         ("component", "component"), ("doc", "doc"), ("n", "n"), ("kept", kept), ("last", last))])
-    a, b = of("a", lists.where("at < core"), "core", "core_last"), of("b", lists, "kept", "last")
+    a, b = of("a", lists.where("in_core"), "core", "core_last"), of("b", lists, "kept", "last")
     crossing = a.select("value", "component_a").distinct().join(b.select("value", "component_b").distinct(), "value").where(
         "component_a <> component_b")
     ordered = F.struct("n_a", "doc_a") < F.struct("n_b", "doc_b")
     overlaps = crossing.join(a, ["value", "component_a"]).join(b, ["value", "component_b"]).where(
         ordered & near_in_size("n_a", "n_b")).groupBy("doc_a", "doc_b").agg(
-        F.count(F.lit(1)).alias("seen"), *[F.first(f"{c}_{x}").alias(f"{c}_{x}") for c in ("n", "kept", "last") for x in "ab"])
+        F.sum("lists_a").alias("seen"), *[F.first(f"{c}_{x}").alias(f"{c}_{x}") for c in ("n", "kept", "last") for x in "ab"])
     most = F.col("seen") + F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a") - F.col("kept_a")).otherwise(
         F.col("n_b") - F.col("kept_b"))
     possible = overlaps.where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
     list_links = similar(possible.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
-    found = connected(scratch.save(star_links.union(list_links)), scratch)
+    links = list_links if star_links is None else star_links.union(list_links)
+    found = connected(scratch.save(links), scratch)
     named = sets.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "digest", F.coalesce("component", "rep").alias("component_id"))
     out = result.save(sketches.select("doc", "n", "digest").join(named, "digest", "left").select(
