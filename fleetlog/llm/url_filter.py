@@ -45,7 +45,7 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 def _first_rule(rules: Sequence[Rule]) -> Column:
     """The longest rule that fits ``host`` and ``path``, as a struct."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
         host = (F.col("host") == rule.host) | F.col("host").endswith("." + rule.host)
         found = F.when(host & F.col("path").startswith(rule.path), F.struct(
