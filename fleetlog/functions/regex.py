@@ -1,9 +1,8 @@
 """Checking user-supplied Java regexes before they reach a job.
 
-One invalid pattern in an ``rlike`` fails the whole job, so callers collect
-the distinct patterns (a short list: one per rule, not per row) and test
-them first.  A pattern is tested by letting Spark constant-fold ``rlike`` on
-a literal, which compiles it with the same Java engine the job uses.
+One invalid pattern in an ``rlike`` fails the whole job, so callers test the
+distinct patterns first (a short list: one per rule, not per row), with the
+Java engine that the job uses.
 """
 
 from __future__ import annotations
@@ -18,35 +17,12 @@ class InvalidPatternError(ValueError):
     """Raised when a log regex does not compile."""
 
 
-def _compiles(spark: SparkSession, patterns: list[str]) -> bool:
-    try:
-        spark.range(1).select(*[F.lit("").rlike(p).alias(f"p{i}") for i, p in enumerate(patterns)]).collect()
-        return True
-    except Exception:
-        return False
-
-
-# Patterns tested by one probe query; bounds the size of each probe's plan.
-PROBE_CHUNK = 256
-
-
 def invalid_patterns(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
-    """The patterns that do not compile as Java regexes.  They are probed in
-    chunks of at most ``PROBE_CHUNK``, and a failing chunk is bisected, so
-    valid patterns cost one small probe per chunk."""
-    todo = sorted({p for p in patterns if p is not None})
-    bad: list[str] = []
-    stack = [todo[i:i + PROBE_CHUNK] for i in range(0, len(todo), PROBE_CHUNK)]
-    while stack:
-        group = stack.pop()
-        if _compiles(spark, group):
-            continue
-        if len(group) == 1:
-            bad.append(group[0])
-            continue
-        mid = len(group) // 2
-        stack.extend([group[:mid], group[mid:]])
-    return sorted(bad)
+    """The patterns that do not compile as Java regexes.  Compiling one gives
+    null if it is invalid; a job that fails for another reason raises."""
+    rows = [(p,) for p in sorted({p for p in patterns if p is not None})]
+    compiled = F.expr("try_reflect('java.util.regex.Pattern', 'matches', pattern, '')")
+    return [r[0] for r in spark.createDataFrame(rows, "pattern string").where(compiled.isNull()).orderBy("pattern").collect()]
 
 
 def distinct_patterns(df: DataFrame, column: str) -> list[str]:

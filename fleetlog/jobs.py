@@ -28,7 +28,7 @@ from fleetlog.sources import labels as label_src
 from fleetlog.streaming import jobs as stream_jobs
 from fleetlog.streaming import lines as lines_ops
 from fleetlog.streaming.jobs import StreamPaths
-from fleetlog.tables import load
+from fleetlog.tables import load, table_path
 
 
 _CACHE: dict = {}
@@ -716,7 +716,7 @@ def _follow(spark, folder):
     key = (spark.sparkContext.applicationId, "follow", folder, _folder_signature(folder))
     paths = _CACHE.get(key)
     if paths is None:
-        stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+        stream = stream_jobs.table_stream(spark, table_path(folder, "log_lines"))
         paths = _run(spark, "follow-lines", lambda p: stream_jobs.start_follow_lines(stream, p))
         _CACHE[key] = paths
     return paths
@@ -739,7 +739,7 @@ def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_forward_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming forwarder: routed, framed records (quarantine aside)."""
     ensure_utc(spark)
-    stream = stream_jobs.line_stream(spark, folder, "log_lines.parquet")
+    stream = stream_jobs.table_stream(spark, table_path(folder, "log_lines"))
     rt = _routes(spark, folder)
     paths = _run(spark, "forward-lines", lambda p: stream_jobs.start_forward_lines(stream, rt, p))
     return spark.read.parquet(paths.sink("records")).select("instance_id", "path", "seq", "token", "record")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from fleetlog import jobs
-from fleetlog.functions.regex import PROBE_CHUNK, invalid_patterns
+from fleetlog.functions.regex import invalid_patterns
 from fleetlog.sources import cloud
 from fleetlog.streaming import lines as L
 from fleetlog.tables import load
@@ -84,5 +84,5 @@ def test_lag_percentiles_are_close_to_exact_ranks(spark, data_dir):
 
 def test_invalid_patterns_found_among_many(spark):
     # Made-up rule patterns: many valid ones and two that do not compile.
-    pats = [f"svc{i}=\\d+" for i in range(PROBE_CHUNK * 2 + 5)] + ["(unclosed", "x["]
+    pats = [f"svc{i}=\\d+" for i in range(500)] + ["(unclosed", "x["]
     assert invalid_patterns(spark, pats) == ["(unclosed", "x["]
