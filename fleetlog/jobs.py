@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from fleetlog.operators import changes, export, render, selection
 from fleetlog.operators import files as file_ops
 from fleetlog.operators.login import pick_login as pick_login_op
+from fleetlog.functions import first_by
 from fleetlog.functions.regex import distinct_patterns, invalid_patterns
-from fleetlog.plans import apply_sync, decommission, discover, reports, snapshots, sync
+from fleetlog.plans import after_sync, apply_sync, decommission, discover, label_rollout, reports, snapshots, sync
 from fleetlog.plans import inventory as inv_plans
 from fleetlog.session import ensure_utc, new_run_dir
 from fleetlog.sources import catalog as catalog_src
@@ -44,11 +45,6 @@ def _folder_signature(folder: str) -> tuple:
         return ()
 
 
-def job(fn):
-    """Marks a public job: a function of (spark, folder, ...) returning a DataFrame."""
-    return fn
-
-
 def shared_input(fn):
     """A parsed input used by many jobs: configuration-sized tables (catalog,
     configs, listings, stanzas, routes), never the line stream.
@@ -76,80 +72,67 @@ def release_inputs() -> None:
 
 # ---------------------------------------------------------------- readers
 
-@job
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Current catalog as host and log rows."""
     return catalog_src.read_catalog(load(spark, folder, "catalog_dumps")).select(*catalog_src.LOG_COLUMNS)
 
 
-@job
 def read_catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog dumps and logs that cannot be loaded, with the reason."""
     return catalog_src.read_catalog_rejects(load(spark, folder, "catalog_dumps"))
 
 
-@job
 def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Instances of each account's latest saved inventory."""
     return inventory.read_inventory(load(spark, folder, "saved_inventories")).select(*inventory.INSTANCE_COLUMNS)
 
 
-@job
 def read_inventory_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Saved inventory bodies that do not parse, and records of the latest
     inventories without an id, with the reason."""
     return inventory.read_inventory_rejects(load(spark, folder, "saved_inventories"))
 
 
-@job
 def read_cloud_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Current cloud instance table."""
     return cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots")).drop("taken_at")
 
 
-@job
 def read_key_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Key pairs listed per region."""
     return cloud.read_key_pairs(load(spark, folder, "cloud_snapshots"))
 
 
-@job
 def read_file_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered distinct found paths per machine."""
     return listings.read_file_listings(load(spark, folder, "file_listings"))
 
 
-@job
 def read_stanzas(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed SSH config stanzas."""
     return stanzas.read_stanzas(load(spark, folder, "ssh_configs"))
 
 
-@job
 def read_deployed_configs(spark: SparkSession, folder: str) -> DataFrame:
     """Host key and log bindings recovered from deployed forwarder configs."""
     return deployed.read_deployed_configs(load(spark, folder, "forwarder_configs"))
 
 
-@job
 def read_label_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Label and label-rule rows."""
     return label_src.read_label_catalog(load(spark, folder, "label_dumps")).select(*label_src.COLUMNS)
 
 
-@job
 def dedupe_login_probes(spark: SparkSession, folder: str) -> DataFrame:
     """One probe per (instance, username, attempt)."""
     return probes.dedupe_login_probes(load(spark, folder, "login_probes"))
 
 
-@job
 def listing_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per captured listing, what the reader had to clean."""
     return listings.listing_quality(load(spark, folder, "file_listings"))
 
 
-@job
 def instance_state_changes(spark: SparkSession, folder: str) -> DataFrame:
     """State changes between consecutive snapshots of an instance."""
     return cloud.instance_state_changes(load(spark, folder, "cloud_snapshots"))
@@ -163,19 +146,16 @@ def _classified(spark, folder, key_dirs=selection.DEFAULT_KEY_DIRS):
                                    key_dirs)
 
 
-@job
 def eligible_instances(spark: SparkSession, folder: str) -> DataFrame:
     """Eligibility and first failing reason of every current instance."""
     return _classified(spark, folder).select("instance_id", "region", "eligible", "reason", "key_path")
 
 
-@job
 def describe_instances(spark: SparkSession, folder: str) -> DataFrame:
     """Display name, login user and catalog naming of eligible instances."""
     return selection.describe_instances(_classified(spark, folder))
 
 
-@job
 def match_selection_rules(spark: SparkSession, folder: str,
                           rules: Sequence[Mapping] = selection.DEFAULT_SELECTION_RULES) -> DataFrame:
     """(instance, matching rule) pairs over all current instances."""
@@ -184,7 +164,6 @@ def match_selection_rules(spark: SparkSession, folder: str,
         "instance_id", F.col("rule_pos").cast("int").alias("rule_pos"), "log_filter")
 
 
-@job
 def resolve_key_files(spark: SparkSession, folder: str,
                       key_dirs: Sequence[str] = selection.DEFAULT_KEY_DIRS) -> DataFrame:
     """Key file path of each region's key pairs."""
@@ -192,7 +171,6 @@ def resolve_key_files(spark: SparkSession, folder: str,
                                        load(spark, folder, "key_files"), key_dirs)
 
 
-@job
 def key_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Key names used by running instances and whether a key file covers them."""
     snaps = load(spark, folder, "cloud_snapshots")
@@ -201,7 +179,6 @@ def key_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return selection.key_coverage_audit(cloud.read_cloud_snapshot(snaps), pairs, resolved)
 
 
-@job
 def discover_fleet(spark: SparkSession, folder: str,
                    rules: Sequence[Mapping] = selection.DEFAULT_SELECTION_RULES,
                    key_dirs: Sequence[str] = selection.DEFAULT_KEY_DIRS) -> DataFrame:
@@ -218,13 +195,11 @@ def write_discovered_ssh_config(spark: SparkSession, folder: str, out_dir: str)
     return target
 
 
-@job
 def render_stanzas(spark: SparkSession, folder: str) -> DataFrame:
     """SSH config text per (eligible instance, matching rule)."""
     return discover_fleet(spark, folder).select("instance_id", "rule_pos", "stanza")
 
 
-@job
 def pick_login(spark: SparkSession, folder: str, require_sudo: bool = True) -> DataFrame:
     """Login user per running Linux instance from recorded probes."""
     inst = cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots"))
@@ -235,7 +210,6 @@ def pick_login(spark: SparkSession, folder: str, require_sudo: bool = True) -> D
 
 # ---------------------------------------------------------------- files and sync
 
-@job
 def effective_stanzas(spark: SparkSession, folder: str) -> DataFrame:
     """First stanza per address."""
     return stanzas.effective_stanzas(stanzas.read_stanzas(load(spark, folder, "ssh_configs")))
@@ -261,31 +235,32 @@ def _catalog(spark, folder):
     return catalog_src.read_catalog(load(spark, folder, "catalog_dumps"))
 
 
-@job
 def match_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Found paths that the machine's log regex matches as a whole."""
     return file_ops.match_log_files(_files(spark, folder), _filters(spark, folder))
 
 
-@job
+def match_log_files_in_roots(spark: SparkSession, folder: str, log_filter: str = ".*log") -> DataFrame:
+    """Found log files in the search roots of each saved machine."""
+    return file_ops.match_log_files_in_roots(
+        _files(spark, folder), inventory.read_inventory(load(spark, folder, "saved_inventories")), log_filter)
+
+
 def glob_log_files(spark: SparkSession, folder: str, root: str = "/var/log/", glob: str = "*.log") -> DataFrame:
     """Found paths under a root whose file name matches a glob."""
     return file_ops.glob_log_files(_files(spark, folder), root, glob)
 
 
-@job
 def invalid_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Found paths unsafe to render into a forwarder config."""
     return file_ops.invalid_paths(_files(spark, folder))
 
 
-@job
 def bind_configs_to_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Deployed configs bound to catalog hosts, or why not."""
     return sync.bind_configs(_configs(spark, folder), _catalog(spark, folder))
 
 
-@job
 def new_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Matched paths not yet registered on the machine's catalog host."""
     bound = sync.bind_configs(_configs(spark, folder), _catalog(spark, folder)).filter(
@@ -294,7 +269,6 @@ def new_logs(spark: SparkSession, folder: str) -> DataFrame:
     return file_ops.new_logs(match_log_files(spark, folder), bound, logs)
 
 
-@job
 def prune_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Bindings of deployed configs split into kept and stale."""
     return file_ops.prune_logs(read_deployed_configs(spark, folder), _files(spark, folder))
@@ -321,7 +295,6 @@ def _log_plan(spark, folder, on_orphan="recreate"):
     return sync.log_plan_of(_found_paths(spark, folder), _host_plan(spark, folder, on_orphan))
 
 
-@job
 def sync_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """Log-level sync plan: action per machine and per found path."""
     _, log_plan = _plan(spark, folder)
@@ -336,14 +309,12 @@ def write_sync_plan(spark: SparkSession, folder: str, out_dir: str, on_orphan: s
                                   snapshots.new_snapshot_dir(out_dir, "sync-plan"))
 
 
-@job
 def plan_sync_hosts(spark: SparkSession, folder: str, on_orphan: str = "recreate") -> DataFrame:
     """Host-level sync plan."""
     host_plan, _ = _plan(spark, folder, on_orphan)
     return host_plan
 
 
-@job
 def plan_sync_with_prune(spark: SparkSession, folder: str) -> DataFrame:
     """Log-level plan with stale bindings dropped from configs."""
     host_plan, log_plan = _plan(spark, folder)
@@ -357,14 +328,12 @@ def _hosts(catalog):
     return catalog_src.catalog_hosts(catalog)
 
 
-@job
 def assign_file_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Indexed and slug file tags of every catalog log."""
     return render.assign_file_tags(_catalog(spark, folder)).select(
         "host_key", "log_key", "indexed_tag", "slug_tag", "slug_collision")
 
 
-@job
 def render_forwarder_configs(spark: SparkSession, folder: str, endpoint: str = render.DEFAULT_ENDPOINT,
                              poll_seconds: int = render.DEFAULT_POLL_SECONDS) -> DataFrame:
     """Forwarder config text per catalog host, indexed dialect."""
@@ -372,7 +341,6 @@ def render_forwarder_configs(spark: SparkSession, folder: str, endpoint: str = r
         "host_key", "tokened_logs", "conf_text")
 
 
-@job
 def render_forwarder_configs_slug(spark: SparkSession, folder: str, endpoint: str = render.DEFAULT_ENDPOINT,
                                   poll_seconds: int = render.DEFAULT_POLL_SECONDS) -> DataFrame:
     """Forwarder config text per catalog host, slug dialect."""
@@ -380,26 +348,22 @@ def render_forwarder_configs_slug(spark: SparkSession, folder: str, endpoint: st
         "host_key", "tokened_logs", "conf_text")
 
 
-@job
 def forwarder_config_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Tokened catalog logs left out of forwarder configs, with the reason."""
     return render.forwarder_config_rejects(_catalog(spark, folder))
 
 
-@job
 def export_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON catalog document per account."""
     return export.export_catalog(_catalog(spark, folder))
 
 
-@job
 def export_catalog_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog as JSON Lines: one host document per row, for accounts
     too large to hold in one document."""
     return export.export_catalog_hosts(_catalog(spark, folder))
 
 
-@job
 def export_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON inventory document per account."""
     return export.export_inventory(inventory.read_inventory(load(spark, folder, "saved_inventories")))
@@ -410,7 +374,6 @@ def _valid(spark, folder):
     return changes.validate_changes(load(spark, folder, "catalog_changes"))
 
 
-@job
 def validate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and rejected catalog changes."""
     return _valid(spark, folder).select("change_id", "valid", "reason")
@@ -433,14 +396,12 @@ def _log_changes(spark, folder):
                                      timeline=_timeline(spark, folder))
 
 
-@job
 def apply_host_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next host snapshot after the valid host changes."""
     hosts, _ = _host_changes(spark, folder)
     return hosts.select("account_key", "host_key", "host_name", "location")
 
 
-@job
 def apply_log_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next log snapshot after the valid host and log changes."""
     logs, _ = _log_changes(spark, folder)
@@ -448,7 +409,6 @@ def apply_log_changes(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("token").isNotNull().alias("has_token"))
 
 
-@job
 def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every host and log change."""
     _, host_out = _host_changes(spark, folder)
@@ -456,7 +416,6 @@ def change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.change_outcomes(_valid(spark, folder), host_out, log_out)
 
 
-@job
 def apply_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next catalog snapshot (host and log rows) after all host and log changes."""
     hosts, _ = _host_changes(spark, folder)
@@ -480,7 +439,6 @@ def _label_catalog(spark, folder):
     return label_src.read_label_catalog(load(spark, folder, "label_dumps"))
 
 
-@job
 def apply_label_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next label snapshot after label changes."""
     labels = label_src.labels_of(_label_catalog(spark, folder))
@@ -488,7 +446,6 @@ def apply_label_changes(spark: SparkSession, folder: str) -> DataFrame:
         "account_key", "name", "color", "vtype", "is_new")
 
 
-@job
 def apply_label_rule_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Next label-rule snapshot after rule changes."""
     rules = label_src.rules_of(_label_catalog(spark, folder))
@@ -497,6 +454,35 @@ def apply_label_rule_changes(spark: SparkSession, folder: str) -> DataFrame:
         "log_key", "rule_name", "pattern", "label_ids", "is_new")
 
 
+def label_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every label and label-rule change."""
+    lc = _label_catalog(spark, folder)
+    return changes.label_change_outcomes(catalog_src.catalog_logs(_catalog(spark, folder)), label_src.labels_of(lc),
+                                         label_src.rules_of(lc), _valid(spark, folder))
+
+
+def _label_rollout(spark, folder, standard):
+    lc = _label_catalog(spark, folder)
+    labels, rules = label_src.labels_of(lc), label_src.rules_of(lc)
+    return labels, rules, label_rollout.roll_out_label_rules(_catalog(spark, folder), labels, rules, standard)
+
+
+def roll_out_label_rules(spark: SparkSession, folder: str,
+                         standard: Sequence[tuple[str, str, str]] = label_rollout.STANDARD_LABELS) -> DataFrame:
+    """The standard labels and their rules for every catalog log."""
+    return _label_rollout(spark, folder, standard)[2].drop("pattern")
+
+
+def write_label_rollout(spark: SparkSession, folder: str, out_dir: str,
+                        standard: Sequence[tuple[str, str, str]] = label_rollout.STANDARD_LABELS) -> str:
+    """Publish the label and rule snapshots with the standard labels rolled
+    out under a new directory of ``out_dir``.  Returns the directory."""
+    labels, rules, rolled_out = _label_rollout(spark, folder, standard)
+    return snapshots.write_tables({"labels": label_rollout.next_labels(labels, rolled_out),
+                                   "rules": label_rollout.next_rules(rules, rolled_out)},
+                                  snapshots.new_snapshot_dir(out_dir, "labels"))
+
+
 # ---------------------------------------------------------------- sync, inventory, decommission
 
 @shared_input
@@ -517,7 +503,6 @@ def _sync_snapshot(spark, folder):
     return apply_sync.apply_sync_plan(log_plan, _sync_catalog(spark, folder), _accounts(spark, folder))
 
 
-@job
 def next_catalog_after_sync(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(log plan, next catalog snapshot) of a sync run; the snapshot is
     computed once per session and shared by the jobs that apply or render it
@@ -526,7 +511,6 @@ def next_catalog_after_sync(spark: SparkSession, folder: str) -> tuple[DataFrame
     return log_plan, _sync_snapshot(spark, folder)
 
 
-@job
 def apply_sync_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Next catalog snapshot after applying the sync plan."""
     _, snap = next_catalog_after_sync(spark, folder)
@@ -534,7 +518,32 @@ def apply_sync_plan(spark: SparkSession, folder: str) -> DataFrame:
                        "is_new")
 
 
-@job
+def apply_sync_plan_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What applying the sync plan did for each machine and found path."""
+    return after_sync.sync_outcomes(*next_catalog_after_sync(spark, folder))
+
+
+def plan_config_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """Which machines need a new forwarder config after a sync."""
+    return after_sync.plan_config_rollout(*next_catalog_after_sync(spark, folder), read_deployed_configs(spark, folder))
+
+
+def replay_unrouted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of lines that waited for the log that a sync gave their file."""
+    return after_sync.replayed_lines(load(spark, folder, "log_lines"), *next_catalog_after_sync(spark, folder),
+                                     _routes(spark, folder))
+
+
+def write_replayed_lines(spark: SparkSession, folder: str, out_dir: str) -> str:
+    """Publish the replayed records and the lines that still wait under a new
+    directory of ``out_dir``.  A run that failed left no complete directory,
+    so running it again repeats no line.  Returns the directory."""
+    waiting = after_sync.lines_still_waiting(load(spark, folder, "log_lines"), *next_catalog_after_sync(spark, folder),
+                                             _routes(spark, folder))
+    return snapshots.write_tables({"records": replay_unrouted_lines(spark, folder), "quarantine": waiting},
+                                  snapshots.new_snapshot_dir(out_dir, "replay"))
+
+
 def render_after_sync(spark: SparkSession, folder: str, endpoint: str = render.DEFAULT_ENDPOINT,
                       poll_seconds: int = render.DEFAULT_POLL_SECONDS) -> DataFrame:
     """Forwarder config per synced machine after the sync is applied."""
@@ -552,7 +561,6 @@ def write_sync_results(spark: SparkSession, folder: str, out_dir: str) -> str:
         snapshots.new_snapshot_dir(out_dir, "sync"))
 
 
-@job
 def refresh_inventory(spark: SparkSession, folder: str, require_sudo: bool = True) -> DataFrame:
     """Rebuilt inventory records from this run's observations."""
     saved = inv_plans.saved_instances(inventory.all_saved_instances(load(spark, folder, "saved_inventories")))
@@ -561,7 +569,6 @@ def refresh_inventory(spark: SparkSession, folder: str, require_sudo: bool = Tru
                                        _files(spark, folder), _configs(spark, folder), require_sudo)
 
 
-@job
 def refreshed_inventory_docs(spark: SparkSession, folder: str) -> DataFrame:
     """The refreshed inventory as one document per account."""
     saved = inv_plans.saved_instances(inventory.all_saved_instances(load(spark, folder, "saved_inventories")))
@@ -583,7 +590,6 @@ def write_refreshed_inventory(spark: SparkSession, folder: str, out_dir: str) ->
         snapshots.new_snapshot_dir(out_dir, "inventory"))
 
 
-@job
 def upsert_instances(spark: SparkSession, folder: str) -> DataFrame:
     """Saved inventory merged with one update per cloud sighting."""
     current = inventory.read_inventory(load(spark, folder, "saved_inventories"))
@@ -598,12 +604,80 @@ def upsert_instances(spark: SparkSession, folder: str) -> DataFrame:
                                                            "ssh_key_name", "updated")
 
 
-@job
 def decommission_plan(spark: SparkSession, folder: str, targets: DataFrame) -> DataFrame:
     """Removal plan for the given target instances (column instance_id)."""
     return decommission.plan_decommission(targets, _configs(spark, folder), _catalog(spark, folder))
 
 
+def _terminated(spark, folder):
+    return cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots")).filter(
+        F.col("state") == "terminated").select("instance_id")
+
+
+def apply_decommission(spark: SparkSession, folder: str, targets: DataFrame | None = None) -> DataFrame:
+    """The catalog without the hosts of the target instances (column
+    instance_id); by default those whose machine is terminated."""
+    plan = decommission_plan(spark, folder, _terminated(spark, folder) if targets is None else targets)
+    return decommission.apply_decommission(plan, _catalog(spark, folder)).select(
+        *[c for c in catalog_src.LOG_COLUMNS if c not in ("host_pos", "log_pos")])
+
+
+def write_decommission(spark: SparkSession, folder: str, out_dir: str, targets: DataFrame | None = None) -> str:
+    """Publish a decommission under a new directory of ``out_dir``: the next
+    catalog snapshot, one outcome per target, and the configs to delete, whose
+    machines restart their forwarder.  Returns the directory."""
+    targets = _terminated(spark, folder) if targets is None else targets
+    plan = decommission_plan(spark, folder, targets)
+    gone = _configs(spark, folder).join(plan.filter(F.col("outcome") == "remove"), "instance_id", "left_semi")
+    return snapshots.write_tables(
+        {"catalog": apply_decommission(spark, folder, targets), "outcomes": plan,
+         "configs_to_delete": gone.select("instance_id", "file_name")},
+        snapshots.new_snapshot_dir(out_dir, "decommission"))
+
+
+# ---------------------------------------------------------------- provisioning
+
+@shared_input
+def _provision_machines(spark, folder):
+    """Eligible machines, each with the regex of its first matching rule."""
+    return first_by(discover_fleet(spark, folder).select("instance_id", "rule_pos", "log_filter"), ["instance_id"],
+                    ["rule_pos"])
+
+
+@shared_input
+def _provision_plan(spark, folder):
+    return sync.plan_sync(_provision_machines(spark, folder), _files(spark, folder), _configs(spark, folder),
+                          _catalog(spark, folder))[1]
+
+
+@shared_input
+def _provision_snapshot(spark, folder):
+    return apply_sync.apply_sync_plan(_provision_plan(spark, folder), _sync_catalog(spark, folder),
+                                      _accounts(spark, folder))
+
+
+def provision_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """From discovery to a forwarder config ready to deploy, one row per
+    eligible machine."""
+    machines, log_plan = _provision_machines(spark, folder), _provision_plan(spark, folder)
+    planned = log_plan.groupBy("instance_id", "action").agg(F.count_if(F.col("path_action") == "add").alias("new_logs"))
+    configs = apply_sync.render_after_sync(log_plan, _provision_snapshot(spark, folder)).select(
+        "instance_id", "host_key", F.col("tokened_logs").cast("long").alias("forwarded_logs"), "conf_text")
+    return machines.join(pick_login(spark, folder).select("instance_id", "username"), "instance_id", "left").join(
+        planned, "instance_id", "left").join(configs, "instance_id", "left").select(
+        "instance_id", "username", "log_filter", "action", "new_logs", "forwarded_logs", "host_key", "conf_text")
+
+
+def write_provisioning(spark: SparkSession, folder: str, out_dir: str) -> str:
+    """Publish a whole set-up run under a new directory of ``out_dir``: the
+    machines as SSH config text, the next catalog snapshot and the forwarder
+    config of each machine.  Returns the directory."""
+    target = snapshots.new_snapshot_dir(out_dir, "provision")
+    discover.write_ssh_config(discover_fleet(spark, folder), f"{target}/ssh_config")
+    return snapshots.write_tables({"catalog": _provision_snapshot(spark, folder), "configs": provision_fleet(spark, folder)},
+                                  target)
+
+
 # ---------------------------------------------------------------- line stream (batch form)
 
 def _lines(spark, folder, *columns):
@@ -635,7 +709,6 @@ def _rule_sets(spark, folder):
     return lines_ops.rule_sets(rules, label_src.labels_of(lc), invalid)
 
 
-@job
 def route_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with the catalog log (and token) that owns their file.  Copies of
     a line repeat its whole row, so the line keys alone are deduplicated and
@@ -645,7 +718,6 @@ def route_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines_ops.route_lines(keys, rt).select("instance_id", "path", "seq", "log_key", "token")
 
 
-@job
 def unrouted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines without a route, per machine and file, with the reason."""
     return lines_ops.unrouted_lines(_lines(spark, folder, *lines_ops.LINE_KEY), _routes(spark, folder),
@@ -653,27 +725,22 @@ def unrouted_lines(spark: SparkSession, folder: str) -> DataFrame:
                                     _catalog(spark, folder))
 
 
-@job
 def frame_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Outbound records of routed lines, indexed dialect."""
     return lines_ops.frame_lines(_routed(spark, folder)).select("instance_id", "path", "seq", "log_key", "record")
 
 
-@job
 def frame_lines_slug(spark: SparkSession, folder: str) -> DataFrame:
     """Outbound records, slug dialect."""
-    tagged = render.assign_file_tags(_catalog(spark, folder))
-    table = lines_ops.slug_routes(_configs(spark, folder), tagged)
-    return lines_ops.frame_lines_slug(_lines(spark, folder, "hostname", "message"), table)
+    table = lines_ops.slug_routes(_configs(spark, folder), _catalog(spark, folder))
+    return lines_ops.frame_lines_slug(load(spark, folder, "log_lines"), table)
 
 
-@job
 def label_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(line, log, label) for every matching label rule."""
     return lines_ops.label_lines(_routed(spark, folder), _rule_sets(spark, folder)).drop("ts")
 
 
-@job
 def invalid_label_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Label rules whose pattern does not compile; they are skipped when labelling."""
     _, rules, invalid = _rules_and_invalid(spark, folder)
@@ -681,13 +748,11 @@ def invalid_label_rules(spark: SparkSession, folder: str) -> DataFrame:
         "account_key", "log_key", "rule_key", "rule_name", "pattern")
 
 
-@job
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines more than an hour late, per machine and hour."""
     return lines_ops.late_lines(_lines(spark, folder, "ts", "landed_at"))
 
 
-@job
 def line_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and bytes per machine, file and hour."""
     return lines_ops.line_volume(_lines(spark, folder, "ts", "message"))
@@ -727,7 +792,6 @@ def _followed(spark, folder):
     return stream_jobs.followed_lines(spark, _follow(spark, folder))
 
 
-@job
 def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the landed lines as a stream; the result is the sink's contents."""
     paths = _follow(spark, folder)
@@ -735,7 +799,6 @@ def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
         "instance_id", "path", "seq", "hostname", "ts", "message", "severity")
 
 
-@job
 def stream_forward_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming forwarder: routed, framed records (quarantine aside)."""
     ensure_utc(spark)
@@ -745,7 +808,6 @@ def stream_forward_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths.sink("records")).select("instance_id", "path", "seq", "token", "record")
 
 
-@job
 def label_counts(spark: SparkSession, folder: str, mode: str = "complete",
                  watermark: str = stream_jobs.DEFAULT_WATERMARK) -> DataFrame:
     """Streaming label counts per (log, label, hour) with a lateness bound.
@@ -761,7 +823,6 @@ def label_counts(spark: SparkSession, folder: str, mode: str = "complete",
     return spark.read.parquet(paths.sink("counts")).select("log_key", "label_id", "bucket_start", "lines")
 
 
-@job
 def stream_label_alerts(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
     """Alerts for (log, label, hour) counts over the threshold, once each."""
     ensure_utc(spark)
@@ -777,7 +838,6 @@ def stream_label_alerts(spark: SparkSession, folder: str, threshold: int = 100)
 
 # ---------------------------------------------------------------- reports
 
-@job
 def fleet_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible, configured, bound and forwarding machines per account and region."""
     cls = _classified(spark, folder)
@@ -789,7 +849,6 @@ def fleet_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fleet_coverage(cls, _accounts(spark, folder), cls, configs, bound, forwarding)
 
 
-@job
 def config_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Deployed bindings versus catalog logs of bound machines."""
     cat = _catalog(spark, folder)
@@ -797,90 +856,76 @@ def config_drift(spark: SparkSession, folder: str) -> DataFrame:
                                 cat)
 
 
-@job
 def stale_catalog_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog hosts no running machine's config points at."""
     return reports.stale_catalog_hosts(_catalog(spark, folder), _configs(spark, folder),
                                        cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots")))
 
 
-@job
 def duplicate_host_names(spark: SparkSession, folder: str) -> DataFrame:
     """Host names shared by several hosts of an account."""
     return reports.duplicate_host_names(_catalog(spark, folder))
 
 
-@job
 def token_reuse(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens shared by several logs."""
     return reports.token_reuse(_catalog(spark, folder))
 
 
-@job
 def catalog_log_types(spark: SparkSession, folder: str) -> DataFrame:
     """Log counts per account and type."""
     return reports.catalog_log_types(_catalog(spark, folder))
 
 
-@job
 def shared_host_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Host keys claimed by several machines' configs."""
     return reports.shared_host_keys(_configs(spark, folder))
 
 
-@job
 def login_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Probed and usable logins per region."""
     inst = cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots"))
     return reports.login_coverage(inst, pick_login(spark, folder, True), pick_login(spark, folder, False))
 
 
-@job
 def unforwarded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Matched files that nothing forwards."""
     return reports.unforwarded_files(match_log_files(spark, folder), read_deployed_configs(spark, folder),
                                      _catalog(spark, folder))
 
 
-@job
 def silent_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Routes that received no lines."""
     return reports.silent_logs(_routes(spark, folder), _routed(spark, folder))
 
 
-@job
 def top_talkers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Busiest files per day."""
     return reports.top_talkers(_lines(spark, folder, "ts"), k)
 
 
-@job
 def error_rate_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly error share per service."""
     return reports.error_rate_by_service(_lines(spark, folder, "ts", "message"))
 
 
-@job
 def label_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Routed lines and hits per label rule."""
     _, rules, invalid = _rules_and_invalid(spark, folder)
     return reports.label_hit_rates(_routed(spark, folder), rules, invalid)
 
 
-@job
 def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival lag percentiles per region and day."""
     return reports.ingest_lag_quantiles(_lines(spark, folder, "ts", "landed_at"),
                                         cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots")))
 
 
-@job
 def distinct_messages_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages per machine file."""
     return reports.distinct_messages_per_file(_lines(spark, folder, "message"))
 
 
-@job
 def top_message_patterns(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Most frequent message shapes per file name."""
     return reports.top_message_patterns(_lines(spark, folder, "message"), k)

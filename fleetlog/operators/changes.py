@@ -195,27 +195,36 @@ def change_outcomes(valid: DataFrame, host_outcomes: DataFrame, log_outcomes: Da
     return rejected.unionByName(host_outcomes).unionByName(log_outcomes)
 
 
-def apply_label_changes(labels: DataFrame, valid: DataFrame) -> DataFrame:
-    """Next label snapshot.  Create is get-or-create by exact name: a label of
-    that name existing at that point is kept unchanged; otherwise the first
-    such create adds a new label (title and description equal to the name,
-    vtype 'bar', active).  Remove by id drops the label (a missing id is a
-    no-op).  ``labels``: (account_key, label_id, label_pos, name, title, desc,
-    color, vtype, active)."""
-    ev = valid.filter(F.col("valid") & (F.col("entity") == "label"))
+def _label_removals(labels: DataFrame, ev: DataFrame) -> DataFrame:
+    """The labels with the first change that removes each, if any."""
     removes = ev.filter(F.col("op") == "remove").groupBy("account_key", "label_id").agg(
         F.min(_order()).alias("_removed_at"))
-    lab = labels.join(removes, ["account_key", "label_id"], "left")
+    return labels.join(removes, ["account_key", "label_id"], "left")
+
+
+def _label_creates(labels_removed: DataFrame, ev: DataFrame) -> DataFrame:
+    """Label creates, and whether a label of the snapshot has the name then."""
     # Per name, until when a label of that name exists: never ends (null) if
     # one is never removed, else at the last removal.  One row per name.
-    lifetime = lab.groupBy("account_key", "name").agg(
+    lifetime = labels_removed.groupBy("account_key", "name").agg(
         F.when(F.count_if(F.col("_removed_at").isNull()) > 0, F.lit(None))
         .otherwise(F.max("_removed_at")).alias("_ends"), F.lit(True).alias("_named"))
     creates = ev.filter(F.col("op") == "create").select(
         "account_key", F.col("label_name").alias("name"), "color", "seq", "change_id")
-    c = creates.join(lifetime, ["account_key", "name"], "left")
     found = F.col("_named").isNotNull() & (F.col("_ends").isNull() | (F.col("_ends") > _order()))
-    fresh = c.filter(~found).groupBy("account_key", "name").agg(
+    return creates.join(lifetime, ["account_key", "name"], "left").withColumn("_found", found)
+
+
+def apply_label_changes(labels: DataFrame, valid: DataFrame) -> DataFrame:
+    """Next label snapshot.  Create is get-or-create by exact name: a label of
+    that name existing at that point is kept unchanged; otherwise the first
+    such create adds a new label (title and description equal to the name,
+    vtype 'bar', active).  Remove by id drops the label (a missing id is a
+    no-op).  ``labels``: (account_key, label_id, label_pos, name, title, desc,
+    color, vtype, active)."""
+    ev = valid.filter(F.col("valid") & (F.col("entity") == "label"))
+    lab = _label_removals(labels, ev)
+    fresh = _label_creates(lab, ev).filter(~F.col("_found")).groupBy("account_key", "name").agg(
         F.min_by(F.struct("color", "change_id"), _order()).alias("_first"))
     new_labels = fresh.select(
         "account_key", derived_key("label", F.col("account_key"), F.col("name"), F.col("_first.change_id"))
@@ -264,6 +273,46 @@ def apply_label_rule_changes(logs: DataFrame, rules: DataFrame, valid: DataFrame
         "log_key", "rule_key", "rule_name", "pattern", "label_ids", "is_new")
 
 
+def label_change_outcomes(logs: DataFrame, labels: DataFrame, rules: DataFrame, valid: DataFrame) -> DataFrame:
+    """One outcome per label or rule change: 'rejected' with its reason,
+    'applied', or 'no_op' when it finds nothing to do at its turn.
+
+    A label create finds the name taken, a label remove no such label, a rule
+    create no such log, a rule remove no such rule.  Null names and ids match
+    nothing."""
+    asked = valid.filter(F.col("entity").isin("label", "rule"))
+    ev = asked.filter("valid")
+    lab_ev = ev.filter(F.col("entity") == "label")
+    lab = _label_removals(labels, lab_ev)
+    removed = lab.filter(F.col("_removed_at").isNotNull()).select(F.col("_removed_at.change_id").alias("change_id"))
+    fresh = _label_creates(lab, lab_ev).filter(~F.col("_found") | F.col("name").isNull())
+    named = fresh.filter(F.col("name").isNotNull()).groupBy("account_key", "name").agg(
+        F.min_by("change_id", _order()).alias("change_id"))
+    created = fresh.filter(F.col("name").isNull()).select("change_id").union(named.select("change_id"))
+
+    # Per (log, rule name), how many rules there are after each change if
+    # removes could go below none.  A remove that reaches a new low below
+    # none found no rule.
+    first_log = logs.filter(F.col("log_key").isNotNull()).groupBy("host_key", "log_name").agg(
+        F.min_by("log_key", "log_pos").alias("log_key"))
+    rule_ev = ev.filter(F.col("entity") == "rule").select(
+        "account_key", "host_key", "log_name", F.col("label_name").alias("rule_name"), "op", "seq", "change_id").join(
+        first_log, ["host_key", "log_name"])
+    grp = ["log_key", "rule_name"]
+    present = rules.groupBy(*grp).agg(F.count(F.lit(1)).alias("_present"))
+    turn = Window.partitionBy(*grp).orderBy("account_key", "seq", "change_id")
+    delta = F.when(F.col("op") == "create", 1).when(F.col("op") == "remove", -1).otherwise(0)
+    level = rule_ev.join(present, grp, "left").withColumn(
+        "_level", F.coalesce("_present", F.lit(0)) + F.sum(delta).over(turn.rowsBetween(Window.unboundedPreceding, 0)))
+    low = F.least(F.lit(0), F.coalesce(F.min("_level").over(turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ruled = level.withColumn("_low", low).filter((F.col("op") == "create") | (
+        (F.col("op") == "remove") & F.col("rule_name").isNotNull() & (F.col("_level") >= F.col("_low"))))
+    applied = removed.union(created).union(ruled.select("change_id")).distinct().withColumn("_applied", F.lit(True))
+    return asked.join(applied, "change_id", "left").select(
+        "change_id", "entity", "op",
+        F.when(~F.col("valid"), "rejected").when(F.col("_applied"), "applied").otherwise("no_op").alias("outcome"), "reason")
+
+
 def join_snapshot(hosts: DataFrame, logs: DataFrame) -> DataFrame:
     """Host and log snapshots as catalog rows: one per log, plus one per host
     without logs (log columns null)."""

@@ -25,6 +25,24 @@ def under_roots(path, roots) -> F.Column:
     return F.exists(roots, lambda r: path.startswith(r))
 
 
+def within_roots(path, roots) -> F.Column:
+    """True when the path is one of the root directories or lies in one.
+    Null and empty roots hold nothing."""
+    return F.exists(roots, lambda r: F.coalesce((r != "") & (
+        (path == r) | path.startswith(F.when(r.endswith("/"), r).otherwise(F.concat(r, F.lit("/"))))), F.lit(False)))
+
+
+def match_log_files_in_roots(files: DataFrame, machines: DataFrame, log_filter: str = ".*log") -> DataFrame:
+    """Found paths in a search root of their machine whose whole text matches
+    ``log_filter``.  ``machines``: (instance_id, roots); the roots of a
+    machine's several records count together."""
+    roots = machines.select("instance_id", F.explode("roots").alias("root")).groupBy("instance_id").agg(
+        F.collect_set("root").alias("roots"))
+    matching = files.filter(whole_match(F.col("path"), F.lit(log_filter)))
+    return matching.join(roots, "instance_id").filter(within_roots(F.col("path"), F.col("roots"))).select(
+        "instance_id", "path", "file_pos")
+
+
 def glob_log_files(files: DataFrame, root: str = "/var/log/", glob: str = "*.log") -> DataFrame:
     """Paths at any depth under ``root`` whose last segment matches ``glob``."""
     return files.filter(F.col("path").startswith(root)

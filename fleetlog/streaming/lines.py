@@ -88,19 +88,22 @@ def frame_lines(routed: DataFrame) -> DataFrame:
                          frame(F.col("token"), F.col("hostname"), F.col("message")).alias("record"))
 
 
-def slug_routes(configs: DataFrame, tagged_logs: DataFrame) -> DataFrame:
-    """(instance_id, slug_tag) -> receiving logs: every tokened log of the
-    instance's marker host whose slug tag equals the line's tag."""
-    logs = tagged_logs.filter(F.col("token").isNotNull()).select("host_key", "slug_tag", "log_key", "token")
+def slug_routes(configs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(instance_id, slug_tag, log_key, token): the tokened logs of the host
+    that each machine's config names, tagged by the path they follow."""
+    logs = catalog.filter(F.col("token").isNotNull() & F.col("log_key").isNotNull()).select(
+        "host_key", slug(F.col("filename")).alias("slug_tag"), "log_key", "token").distinct()
     return configs.filter(F.col("host_key").isNotNull()).select("instance_id", "host_key").join(logs, "host_key")
 
 
 def frame_lines_slug(lines: DataFrame, slug_route_table: DataFrame) -> DataFrame:
-    """Slug-dialect records: the line's tag is its path with '/' replaced by
-    '_'; every log with that slug tag receives it."""
-    tagged = lines.withColumn("slug_tag", slug(F.col("path")))
-    j = tagged.join(slug_route_table.select("instance_id", "slug_tag", "log_key", "token"),
-                    ["instance_id", "slug_tag"])
+    """Slug-dialect records: a line's tag is its path with '/' replaced by
+    '_', and every log of its machine with an equal tag receives it.  Only
+    lines with a receiver are deduplicated."""
+    key = ["instance_id", "slug_tag"]
+    rt = slug_route_table.select(*key, "log_key", "token")
+    tagged = lines.withColumn("slug_tag", slug(F.col("path"))).join(rt.select(*key).distinct(), key, "left_semi")
+    j = follow_lines(tagged, ["hostname", "message", "slug_tag"]).join(rt, key)
     return j.select("instance_id", "path", "seq", "log_key",
                     frame(F.col("token"), F.col("hostname"), F.col("message"), F.col("slug_tag")).alias("record"))
 

@@ -24,6 +24,13 @@ def test_read_stanzas_skips_wildcards_and_reads_lower_case_keywords(spark):
     assert rows[3].log_filter == "/var/log/other/.*"
 
 
+def test_one_file_may_hold_any_number_of_stanzas(spark):
+    body = "# hosts below\n" + "".join(f"Host i-{i}\n\tHostName 10.0.0.1\n\tHostKeyAlias x\n\n" for i in range(100_000))
+    df = spark.createDataFrame([("a.conf", T0, body)], "config_file string, written_at timestamp, body string")
+    got = stanzas.read_stanzas(df).selectExpr("count(*)", "max(stanza_pos)", "count(distinct aliases[0])", "count(hostname)")
+    assert tuple(got.collect()[0]) == (100_000, 99_999, 100_000, 100_000)
+
+
 def test_effective_stanza_is_the_first_per_address(spark):
     body = ("Host i-1\n\tHostName 10.0.0.1\n\tLogFilter first\n\n"
             "Host i-1\n\tHostName 10.0.0.1\n\tLogFilter second\n")
