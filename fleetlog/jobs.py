@@ -572,13 +572,9 @@ def refresh_inventory(spark: SparkSession, folder: str, require_sudo: bool = Tru
 def refreshed_inventory_docs(spark: SparkSession, folder: str) -> DataFrame:
     """The refreshed inventory as one document per account."""
     saved = inv_plans.saved_instances(inventory.all_saved_instances(load(spark, folder, "saved_inventories")))
-    ref = refresh_inventory(spark, folder)
-    merged = ref.join(saved.select("instance_id", "instance_pos", "name", "ip_address", "ssh_key_name", "platform",
-                                   "roots", "log_conf"), "instance_id", "left")
-    merged = merged.withColumn("instance_pos", F.coalesce("instance_pos", F.lit(1 << 30))).withColumn(
-        "name", F.coalesce("name", "instance_id")).withColumn(
-        "roots", F.coalesce("roots", F.array(*[F.lit(r) for r in inventory.DEFAULT_ROOTS])))
-    return export.export_inventory(merged)
+    inst = cloud.read_cloud_snapshot(load(spark, folder, "cloud_snapshots"))
+    return export.export_inventory(inv_plans.complete_records(
+        refresh_inventory(spark, folder), saved, inst, _configs(spark, folder)))
 
 
 def write_refreshed_inventory(spark: SparkSession, folder: str, out_dir: str) -> str:
@@ -755,7 +751,7 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and bytes per machine, file and hour."""
-    return lines_ops.line_volume(_lines(spark, folder, "ts", "message"))
+    return lines_ops.line_volume(load(spark, folder, "log_lines"))
 
 
 # ---------------------------------------------------------------- line stream (streaming form)
@@ -830,7 +826,8 @@ def stream_label_alerts(spark: SparkSession, folder: str, threshold: int = 100)
     rt, rs = _routes(spark, folder), _rule_sets(spark, folder)
     paths = _run(spark, "label-alerts",
                  lambda p: stream_jobs.start_label_alerts(followed, rt, rs, p, threshold=threshold))
-    alerts = spark.read.parquet(paths.sink("alerts"))
+    key = ["log_key", "label_id", "bucket_start"]
+    alerts = spark.read.parquet(paths.sink("alerts")).select(*key).join(spark.read.parquet(paths.sink("counts")), key)
     names = label_src.labels_of(_label_catalog(spark, folder)).groupBy("label_id").agg(
         F.min_by("name", "label_pos").alias("label_name"))
     return alerts.join(names, "label_id", "left").select("log_key", "label_id", "label_name", "bucket_start", "lines")
@@ -896,7 +893,8 @@ def unforwarded_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def silent_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Routes that received no lines."""
-    return reports.silent_logs(_routes(spark, folder), _routed(spark, folder))
+    files = load(spark, folder, "log_lines").select("instance_id", "path").distinct()
+    return reports.silent_logs(_routes(spark, folder), lines_ops.route_lines(files, _routes(spark, folder)))
 
 
 def top_talkers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -906,7 +904,7 @@ def top_talkers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def error_rate_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly error share per service."""
-    return reports.error_rate_by_service(_lines(spark, folder, "ts", "message"))
+    return reports.error_rate_by_service(load(spark, folder, "log_lines"))
 
 
 def label_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -923,9 +921,9 @@ def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_messages_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages per machine file."""
-    return reports.distinct_messages_per_file(_lines(spark, folder, "message"))
+    return reports.distinct_messages_per_file(load(spark, folder, "log_lines"))
 
 
 def top_message_patterns(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Most frequent message shapes per file name."""
-    return reports.top_message_patterns(_lines(spark, folder, "message"), k)
+    return reports.top_message_patterns(load(spark, folder, "log_lines"), k)

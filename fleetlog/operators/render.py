@@ -6,7 +6,11 @@ Two dialects are supported:
   position among all the host's logs (tokenless logs use up a number); the
   route for a tag forwards and then discards the line, so it is delivered once.
 * ``slug``: the file tag is the log name with '/' replaced by '_'; routes do
-  not discard, so every route with the tag receives the line.
+  not discard, so every route with the tag receives the line.  A log whose
+  name would break a directive gets no block.
+
+Templates and state files are named by position in both, so logs with equal
+tags keep their own token and place.
 
 The config ends with the host-key marker and one ``#LOG:`` JSON binding per
 forwarded file, which is what :mod:`fleetlog.sources.deployed` reads back.
@@ -27,6 +31,8 @@ FACILITY = "local7"
 SEVERITY = "info"
 
 CONTROL_CHARS = "[\\x00-\\x1f\\x7f]"
+# White space, quotes, commas and backslashes end or escape a tag in a directive.
+UNSAFE_TAG = r"""[\s'",\\\x00-\x1f\x7f]|^$"""
 
 
 def slug(col: Column) -> Column:
@@ -49,21 +55,21 @@ def assign_file_tags(logs: DataFrame) -> DataFrame:
         (F.count(F.lit(1)).over(wc) > 1).alias("slug_collision"))
 
 
-def _follow_block(path: Column, tag: Column) -> Column:
+def _follow_block(path: Column, tag: Column, place: Column) -> Column:
     return F.concat_ws("\n",
                        F.concat(F.lit("$InputFileName "), path),
                        F.concat(F.lit("$InputFileTag "), tag),
-                       F.concat(F.lit("$InputFileStateFile "), tag),
+                       F.concat(F.lit("$InputFileStateFile "), place),
                        F.lit(f"$InputFileSeverity {SEVERITY}"),
                        F.lit(f"$InputFileFacility {FACILITY}"),
                        F.lit("$InputRunFileMonitor"))
 
 
-def _route(token: Column, tag: Column, endpoint: str, dialect: str) -> Column:
+def _route(token: Column, tag: Column, place: Column, endpoint: str, dialect: str) -> Column:
     msg = "%msg%" if dialect == "indexed" else None
-    template = F.concat(F.lit("$template tpl_"), tag, F.lit(',"'), token, F.lit(" %HOSTNAME% "),
+    template = F.concat(F.lit("$template tpl_"), place, F.lit(',"'), token, F.lit(" %HOSTNAME% "),
                         F.lit("") if msg else tag, F.lit('%msg%\\n"'))
-    route = F.concat(F.lit("if $programname == '"), tag, F.lit(f"' then @@{endpoint};tpl_"), tag)
+    route = F.concat(F.lit("if $programname == '"), tag, F.lit(f"' then @@{endpoint};tpl_"), place)
     parts = [template, route]
     if dialect == "indexed":
         parts.append(F.lit("& ~"))
@@ -88,13 +94,14 @@ def render_forwarder_configs(catalog: DataFrame, endpoint: str = DEFAULT_ENDPOIN
         F.array_sort(F.collect_list(entry)).alias("logs"))
     indexed = F.transform("logs", lambda e, i: F.struct(
         e["log_key"].alias("log_key"), e["token"].alias("token"),
-        (e["filename"] if dialect == "indexed" else e["log_name"]).alias("path"),
+        e["filename"].alias("path"), F.concat(F.lit("tag"), i).alias("place"),
         (F.concat(F.lit("tag"), i) if dialect == "indexed" else slug(e["log_name"])).alias("tag")))
     per_host = per_host.select("account_key", "host_key", F.filter(
-        indexed, lambda e: e["token"].isNotNull() & e["path"].isNotNull() & ~e["path"].rlike(CONTROL_CHARS))
+        indexed, lambda e: e["token"].isNotNull() & e["path"].isNotNull() & ~e["path"].rlike(CONTROL_CHARS)
+        & ~F.coalesce(e["tag"].rlike(UNSAFE_TAG), F.lit(True)))
         .alias("fwd"))
-    follow = F.array_join(F.transform("fwd", lambda e: _follow_block(e["path"], e["tag"])), "\n\n")
-    routes = F.array_join(F.transform("fwd", lambda e: _route(e["token"], e["tag"], endpoint, dialect)), "\n")
+    follow = F.array_join(F.transform("fwd", lambda e: _follow_block(e["path"], e["tag"], e["place"])), "\n\n")
+    routes = F.array_join(F.transform("fwd", lambda e: _route(e["token"], e["tag"], e["place"], endpoint, dialect)), "\n")
     bindings = F.array_join(F.transform("fwd", lambda e: F.concat(
         F.lit(BINDING_PREFIX),
         F.to_json(F.struct(e["path"].alias("path"), e["log_key"].alias("log_key"), e["token"].alias("token"))))),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlog.streaming.lines import hour_bucket, lag_micros, rule_matches
+from fleetlog.streaming.lines import distinct_facts, hour_bucket, lag_micros, rule_matches
 
 
 def fleet_coverage(instances: DataFrame, accounts: DataFrame, eligible: DataFrame, configs: DataFrame,
@@ -146,12 +146,13 @@ def top_talkers(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def error_rate_by_service(lines: DataFrame) -> DataFrame:
-    """Hourly share of error-level lines per service (``svc=<name>``)."""
+    """Hourly share of error-level lines per service (``svc=<name>``), copies
+    of a line counted once."""
     svc = F.regexp_extract("message", r"svc=([A-Za-z0-9_-]+)", 1)
     level = F.lower(F.regexp_extract("message", r"level=(\S*)", 1))
-    d = lines.filter(F.col("ts").isNotNull()).select(svc.alias("service"), hour_bucket(F.col("ts")).alias(
-        "bucket_start"), (F.col("message").rlike(r"level=") & (level == "error")).alias("_err")).filter(
-        F.col("service") != "")
+    d = distinct_facts(lines.filter(F.col("ts").isNotNull() & (svc != "")), svc.alias("service"),
+                       hour_bucket(F.col("ts")).alias("bucket_start"),
+                       (F.col("message").rlike(r"level=") & (level == "error")).alias("_err"))
     g = d.groupBy("service", "bucket_start").agg(F.count(F.lit(1)).alias("lines"),
                                                  F.count_if("_err").alias("errors"))
     return g.withColumn("error_rate", (F.col("errors") / F.col("lines")).cast("double"))
@@ -188,19 +189,18 @@ def ingest_lag_quantiles(lines: DataFrame, instances: DataFrame, accuracy: int =
 
 
 def distinct_messages_per_file(lines: DataFrame) -> DataFrame:
-    """Lines and distinct non-null messages per (instance, path).
+    """Lines and distinct non-null messages per (instance, path), copies of a
+    line counted once.
 
     Distinct messages are counted by a two-level aggregation on a 64-bit
     hash of the message: the first level collapses repeats map-side and
     spreads a busy file over many tasks by hash, the second counts.  The
     count is exact except for hash collisions (expected zero for fewer than
     about 10^8 distinct messages in one file)."""
-    per_msg = lines.filter(F.col("message").isNotNull()).groupBy(
-        "instance_id", "path", F.xxhash64("message").alias("h")).agg(F.count(F.lit(1)).alias("_n"))
-    distinct = per_msg.groupBy("instance_id", "path").agg(F.count(F.lit(1)).alias("distinct_messages"))
-    totals = lines.groupBy("instance_id", "path").agg(F.count(F.lit(1)).alias("lines"))
-    return totals.join(distinct, ["instance_id", "path"], "left").select(
-        "instance_id", "path", "lines", F.coalesce("distinct_messages", F.lit(0)).alias("distinct_messages"))
+    hashed = distinct_facts(lines, F.when(F.col("message").isNotNull(), F.xxhash64("message")).alias("h"))
+    per_msg = hashed.groupBy("instance_id", "path", "h").agg(F.count(F.lit(1)).alias("_n"))
+    return per_msg.groupBy("instance_id", "path").agg(
+        F.sum("_n").alias("lines"), F.count("h").alias("distinct_messages"))
 
 
 def message_shape(message) -> F.Column:
@@ -210,10 +210,10 @@ def message_shape(message) -> F.Column:
 
 
 def top_message_patterns(lines: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most frequent message shapes per file name."""
-    d = lines.filter(F.col("message").isNotNull()).select(
-        F.substring_index("path", "/", -1).alias("file_name"), message_shape(F.col("message")).alias("shape"))
-    counts = d.groupBy("file_name", "shape").agg(F.count(F.lit(1)).alias("lines"))
+    """The ``k`` most frequent message shapes per file name, copies of a line
+    counted once."""
+    d = distinct_facts(lines.filter(F.col("message").isNotNull()), message_shape(F.col("message")).alias("shape"))
+    counts = d.groupBy(F.substring_index("path", "/", -1).alias("file_name"), "shape").agg(F.count(F.lit(1)).alias("lines"))
     w = Window.partitionBy("file_name").orderBy(F.desc("lines"), "shape")
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "file_name", F.col("rank").cast("int"), "shape", "lines")

@@ -33,6 +33,13 @@ def follow_lines(lines: DataFrame, columns: list[str] | tuple[str, ...] = tuple(
     return lines.select(*cols).distinct().withColumn("severity", F.lit(SEVERITY))
 
 
+def distinct_facts(lines: DataFrame, *facts: Column | str) -> DataFrame:
+    """The line key and what a job needs to know of each line, copies of a
+    line once.  Facts derived from the message keep its text out of the
+    deduplication shuffle."""
+    return lines.select(*LINE_KEY, *facts).distinct()
+
+
 def routed_only(lines: DataFrame, route_table: DataFrame) -> DataFrame:
     """Lines of files that have a route, before any deduplication, so the
     deduplication shuffle carries only the lines that will be forwarded.
@@ -164,8 +171,8 @@ def late_lines(lines: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
 
 
 def line_volume(lines: DataFrame) -> DataFrame:
-    """Lines and UTF-8 bytes per (instance, path, hour of event time)."""
-    return lines.filter(F.col("ts").isNotNull()).groupBy(
-        "instance_id", "path", hour_bucket(F.col("ts")).alias("bucket_start")).agg(
-        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(F.octet_length("message")), F.lit(0)).cast("long")
-        .alias("bytes"))
+    """Lines and UTF-8 bytes per (instance, path, hour of event time), copies
+    of a line counted once.  Only the size of a message is shuffled."""
+    sized = distinct_facts(lines.filter(F.col("ts").isNotNull()), "ts", F.octet_length("message").alias("_bytes"))
+    return sized.groupBy("instance_id", "path", hour_bucket(F.col("ts")).alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("bytes"))
