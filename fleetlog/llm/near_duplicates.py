@@ -16,7 +16,8 @@ core of its sketch.
 3. The inverted lists count how much of one's core is in the other's sketch,
    for every remaining pair across those groups.  Both are complete up to the
    smaller of their last values, which bounds the overlap of the full sets;
-   pairs that cannot reach the threshold go.
+   pairs that cannot reach the threshold go.  So do, before any counting,
+   pairs whose parity bits differ in more places than similar sets can.
 4. The full sets of the remaining pairs decide.
 """
 
@@ -42,6 +43,9 @@ _BANDS, _FEW_BANDS, _FEW = 8, 2, 24
 #: How often near copies are compared with a member of their bands, at most.
 #: What is still apart then is found by the inverted lists.
 _STARS = 2
+#: Parity bits of a set, in words of 64: each shingle flips one of them, so two
+#: sets differ in at least as many shingles as they do in bits.
+_PARITY_WORDS = 8
 
 
 def _counter(size: int):
@@ -94,6 +98,11 @@ def _bands(values: np.ndarray) -> np.ndarray:
     return mix(mix(mix(hashes[starts]) + hashes[starts + 1]) + hashes[starts + 2] + np.uint64(bands))
 
 
+def _parity(values: np.ndarray) -> np.ndarray:
+    flips = np.bincount((values & np.uint64(64 * _PARITY_WORDS - 1)).astype(np.int64), minlength=64 * _PARITY_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
+
+
 def _sketcher(size: int, percent: int, shared):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = shared.value
@@ -101,7 +110,7 @@ def _sketcher(size: int, percent: int, shared):
             for row, end, data, offsets in chunks(batch.column(1)):
                 words, at = word_hashes(data, offsets)
                 values = _values(words, size, classes)
-                counts, digests, sketches, bands = [], [], [], []
+                counts, digests, sketches, bands, parities = [], [], [], [], []
                 for a, b in zip(at[:-1], at[1:]):
                     own = np.unique(values[a:b - size + 1]) if b - a >= size else _whole(words[a:b]) if b > a else words[:0]
                     n = len(own)
@@ -111,9 +120,11 @@ def _sketcher(size: int, percent: int, shared):
                     alone = 100 * n < percent * (n + 1)
                     sketches.append(own[:0 if alone else n - -(-percent * n // 100) + 1])
                     bands.append(own[:0] if alone else _bands(own))
+                    parities.append(own[:0] if alone else _parity(own))
                 yield pa.record_batch({
                     "doc": batch.column(0).slice(row, end - row), "n": pa.array(counts, pa.int64()),
-                    "digest": pa.array(digests, pa.binary()), "sketch": _lists(sketches), "bands": _lists(bands)})
+                    "digest": pa.array(digests, pa.binary()), "sketch": _lists(sketches), "bands": _lists(bands),
+                    "parity": _lists(parities)})
     return sketch
 
 
@@ -157,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = spark.sparkContext.broadcast(frequency_classes(texts.select("text"), shingle_words))
     sketches = scratch.save(texts.mapInArrow(
         _sketcher(shingle_words, percent, classes),
-        "doc long, n long, digest binary, sketch array<long>, bands array<long>"))
+        "doc long, n long, digest binary, sketch array<long>, bands array<long>, parity array<long>"))
     sets = scratch.save(sketches.where("digest is not null").groupBy("digest").agg(F.min("doc").alias("rep")))
     distinct = sketches.join(small_side(sets.select(F.col("rep").alias("doc"))), "doc", "left_semi")
 
@@ -211,16 +222,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.element_at("sketch", -1).alias("last")).join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")))
     lists = scratch.save(postings.join(shared.select("value", "lists"), "value").join(small_side(about), "doc"))
 
-    # Pairs of groups that meet in a list, then their members' pairs: a has the
-    # smaller set (or the smaller id) and b the larger one.
+    # Pairs of groups that meet in a list and have members of similar sizes.
+    met = lists.groupBy("value", "component").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("in_core").alias("in_core"))
+    side = lambda rows, x: rows.select("value", *[F.col(c).alias(f"{c}_{x}") for c in ("component", "least", "most")])
+    crossing = scratch.save(side(met.where("in_core"), "a").join(side(met, "b"), "value").where(
+        (F.col("component_a") != F.col("component_b")) & (F.col("least_a") <= F.col("most_b"))
+        & (F.col("most_a") * 100 >= F.col("least_b") * percent)).select("value", "component_a", "component_b"))
+
+    # Then their members' pairs: a has the smaller set (or the smaller id) and b
+    # the larger one.  The bits that all members of b's group have, or that any
+    # has, tell most groups from a before their members are looked at.
+    meeting = crossing.select("value", F.col("component_a").alias("component")).union(
+        crossing.select("value", "component_b")).distinct()
+    members = scratch.save(lists.join(meeting, ["value", "component"]).join(distinct.select("doc", "parity"), "doc"))
+    words = range(_PARITY_WORDS)
+    bits = scratch.save(members.groupBy("component").agg(
+        F.array(*[F.bit_and(F.col("parity")[i]) for i in words]).alias("all_b"),
+        F.array(*[F.bit_or(F.col("parity")[i]) for i in words]).alias("any_b")).withColumnRenamed("component", "component_b"))
     of = lambda x, rows, kept, last: rows.select("value", F.col("lists").alias(f"lists_{x}"), *[F.col(c).alias(f"{name}_{x}") for name, c in (
-        ("component", "component"), ("doc", "doc"), ("n", "n"), ("kept", kept), ("last", last))])
-    a, b = of("a", lists.where("in_core"), "core", "core_last"), of("b", lists, "kept", "last")
-    crossing = a.select("value", "component_a").distinct().join(b.select("value", "component_b").distinct(), "value").where(
-        "component_a <> component_b")
+        ("component", "component"), ("doc", "doc"), ("n", "n"), ("parity", "parity"), ("kept", kept), ("last", last))])
+    a, b = of("a", members.where("in_core"), "core", "core_last"), of("b", members, "kept", "last")
     ordered = F.struct("n_a", "doc_a") < F.struct("n_b", "doc_b")
-    overlaps = crossing.join(a, ["value", "component_a"]).join(b, ["value", "component_b"]).where(
-        ordered & near_in_size("n_a", "n_b")).groupBy("doc_a", "doc_b").agg(
+    apart = lambda bits: sum(F.bit_count(bits(i)) for i in words) * (100 + percent)
+    from_group = apart(lambda i: F.col("parity_a")[i].bitwiseAND(F.bitwise_not(F.col("any_b")[i])).bitwiseOR(
+        F.bitwise_not(F.col("parity_a")[i]).bitwiseAND(F.col("all_b")[i])))
+    from_member = apart(lambda i: F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
+    # b has at most n_a * 100 / percent shingles.
+    near_groups = crossing.join(small_side(bits), "component_b").join(a, ["value", "component_a"]).where(
+        from_group * percent <= F.col("n_a") * (100 + percent) * (100 - percent)).drop("all_b", "any_b")
+    overlaps = near_groups.join(b, ["value", "component_b"]).where(
+        ordered & near_in_size("n_a", "n_b") & (from_member <= (F.col("n_a") + F.col("n_b")) * (100 - percent))).groupBy("doc_a", "doc_b").agg(
         F.sum("lists_a").alias("seen"), *[F.first(f"{c}_{x}").alias(f"{c}_{x}") for c in ("n", "kept", "last") for x in "ab"])
     most = F.col("seen") + F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a") - F.col("kept_a")).otherwise(
         F.col("n_b") - F.col("kept_b"))
