@@ -238,6 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = scratch.save(lists.join(meeting, ["value", "component"]).join(distinct.select("doc", "parity"), "doc"))
     words = range(_PARITY_WORDS)
     bits = scratch.save(members.groupBy("component").agg(
+        F.max("n").alias("most_b"),
         F.array(*[F.bit_and(F.col("parity")[i]) for i in words]).alias("all_b"),
         F.array(*[F.bit_or(F.col("parity")[i]) for i in words]).alias("any_b")).withColumnRenamed("component", "component_b"))
     of = lambda x, rows, kept, last: rows.select("value", F.col("lists").alias(f"lists_{x}"), *[F.col(c).alias(f"{name}_{x}") for name, c in (
@@ -248,9 +249,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     from_group = apart(lambda i: F.col("parity_a")[i].bitwiseAND(F.bitwise_not(F.col("any_b")[i])).bitwiseOR(
         F.bitwise_not(F.col("parity_a")[i]).bitwiseAND(F.col("all_b")[i])))
     from_member = apart(lambda i: F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
-    # b has at most n_a * 100 / percent shingles.
     near_groups = crossing.join(small_side(bits), "component_b").join(a, ["value", "component_a"]).where(
-        from_group * percent <= F.col("n_a") * (100 + percent) * (100 - percent)).drop("all_b", "any_b")
+        from_group <= (F.col("n_a") + F.col("most_b")) * (100 - percent)).drop("all_b", "any_b", "most_b")
     overlaps = near_groups.join(b, ["value", "component_b"]).where(
         ordered & near_in_size("n_a", "n_b") & (from_member <= (F.col("n_a") + F.col("n_b")) * (100 - percent))).groupBy("doc_a", "doc_b").agg(
         F.sum("lists_a").alias("seen"), *[F.first(f"{c}_{x}").alias(f"{c}_{x}") for c in ("n", "kept", "last") for x in "ab"])
