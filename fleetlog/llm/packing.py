@@ -22,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +30,9 @@ END_OF_TEXT = "<|endoftext|>"
 #: Sequence ids of a task start at its number shifted by so many bits.
 TASK_BITS = 33
 _BATCH_ROWS = 4096
+#: Texts with more characters are encoded by ``tokenizers``: ``tiktoken`` fails
+#: on a run of white space of about a million.
+LONG_TEXT = 500_000
 
 
 def byte_encoder(ranks: bytes) -> tiktoken.Encoding:
@@ -38,6 +42,22 @@ def byte_encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
+class TextEncoder:
+    """Token ids of texts of any length.  Both libraries give the same ids;
+    ``tiktoken`` is faster, ``tokenizers`` takes any text."""
+
+    def __init__(self, ranks: bytes, vocabulary: bytes) -> None:
+        self._fast = byte_encoder(ranks)
+        self._vocabulary = vocabulary
+        self._any: Tokenizer | None = None
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) > LONG_TEXT:
+            self._any = self._any or Tokenizer.from_buffer(self._vocabulary)
+            return self._any.encode(text, add_special_tokens=False).ids
+        return self._fast.encode(text, allowed_special="all") if END_OF_TEXT in text else self._fast.encode_ordinary(text)
+
+
 class Packer:
     """Windows of one task.  A piece is (document, start, token ids)."""
 
@@ -109,9 +129,9 @@ class Packer:
             yield window
 
 
-def _pack(ranks, size: int, end_id: int):
+def _pack(files, size: int, end_id: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = byte_encoder(ranks.value), Packer(size)
+        encoder, packer = TextEncoder(*files.value), Packer(size)
         sequence = TaskContext.get().partitionId() << TASK_BITS
         out: list[tuple] = []
 
@@ -133,9 +153,7 @@ def _pack(ranks, size: int, end_id: int):
 
         for rows in batches:
             for doc, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                text = text.as_py() or ""
-                ids = encoder.encode(text, allowed_special="all") if END_OF_TEXT in text else encoder.encode_ordinary(text)
-                ids = np.array([*ids, end_id], "<u4")
+                ids = np.array([*encoder.encode(text.as_py() or ""), end_id], "<u4")
                 emit(packer.add((doc, len(ids)), ids))
                 if len(out) >= _BATCH_ROWS:
                     yield batch()
@@ -155,11 +173,12 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``window`` long, but for the last few of a task, which are powers of two.
     Each task packs its own partition, without a shuffle; repeated rows are
     packed again.  ``vocabulary`` is the file of byte-pair ranks, by default
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ranks = docs.sparkSession.sparkContext.broadcast(Path(path).read_bytes())
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names; the same
+    vocabulary as ``tokenizers`` reads it lies beside it, ending in ``.json``."""
+    path = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    files = docs.sparkSession.sparkContext.broadcast((path.read_bytes(), path.with_suffix(".json").read_bytes()))
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     return rows.mapInArrow(
-        _pack(ranks, window, end_id),
+        _pack(files, window, end_id),
         "doc long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     ).withColumnRenamed("doc", id_col)

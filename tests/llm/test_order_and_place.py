@@ -63,6 +63,13 @@ def test_packed_pieces_give_back_every_document(spark, tokenizer):
         assert [p.offset for p in own] == ends[:-1] and (ends[-1] == 256 or ends[-1].bit_count() == 1)
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_a_text_with_a_very_long_run_of_white_space_is_packed(spark, tokenizer, space):
+    text = "before" + space * 1_100_000 + "after"
+    pieces = pack_documents(spark.createDataFrame([(1, text, None, 1)], SCHEMA)).orderBy("start").collect()
+    assert np.concatenate([np.frombuffer(p.ids, "<u4") for p in pieces]).tolist() == [*tokenizer.encode(text).ids, 0]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     data = [(i, f"text {i // 4}", None, 1) for i in range(401)] + rows(200)[1::3]
     got = balanced_shards(spark.createDataFrame(data, SCHEMA).repartition(4), shards=5).collect()
