@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fleetlog.llm.mixing import mix_sources, period_schedule, tempered_weights
+from fleetlog.llm.mixing import Lane, mix_sources, schedule, tempered_weights
 from fleetlog.llm.packing import byte_encoder, pack_documents
 from fleetlog.llm.sharding import balanced_shards
 
@@ -92,14 +92,25 @@ def test_a_hot_group_fills_several_shards(spark):
 
 
 def test_every_block_runs_in_its_window():
-    weights = {"a": 0.5, "b": 0.3, "c": 0.1, None: 0.1, "tiny": 1e-9}
-    plan = period_schedule(weights, 1000)
-    assert len({b["slot_in_period"] for b in plan}) == len(plan)
-    assert all(b["release_in_period"] <= b["slot_in_period"] < b["due_in_period"] for b in plan)
+    lanes = [Lane(0.5, 1, 50_000), Lane(0.3, 1, 30_000), Lane(0.1, 1, 10_000), Lane(0.01, 10, 1_000), Lane(1e-9, 1, 1)]
+    plan, total = list(schedule(lanes)), sum(x.weight * x.sources for x in lanes)
+    assert len({b.slot for b in plan}) == len(plan) == sum(x.sources * x.blocks for x in lanes)
+    assert all(b.release <= b.slot < b.deadline for b in plan)
     done = Counter()
-    for t, block in enumerate(sorted(plan, key=lambda b: b["slot_in_period"]), 1):
-        done[block["lane"]] += 1
-        assert all(abs(done[b["lane"]] - t * b["turns"] / len(plan)) < 1 for b in plan if b["turn"] == 0)
+    for block in plan[:99_000]:
+        done[block.lane] += 1
+        assert all(abs(done[i] - (block.slot + 1) * x.weight * x.sources / total) < 1 for i, x in enumerate(lanes))
+
+
+def test_each_of_many_sources_has_its_own_weight(spark):
+    docs = spark.range(9000).selectExpr("id doc_id", "if(id < 6000, concat('s', id % 3000), 'big') source")
+    got = mix_sources(docs, tempered_weights(docs), block_rows=1).collect()
+    share = 2 ** 0.5 / (3000 * 2 ** 0.5 + 3000 ** 0.5)
+    assert len(got) == 9000 and len({r.slot for r in got}) == 9000
+    for r in got:
+        if r.source != "big":
+            assert (r.release, r.deadline) == (int(r.block / share), int((r.block + 1) / share) + 1)
+        assert r.release <= r.slot < r.deadline
 
 
 def test_mix_keeps_every_row_and_fills_blocks(spark):
@@ -108,7 +119,7 @@ def test_mix_keeps_every_row_and_fills_blocks(spark):
     assert Counter(r.doc_id for r in got) == Counter([r[0] for r in rows() + rows(3)])
     assert len({(r.slot, r.place) for r in got}) == len(got)
     assert all(r.release <= r.slot < r.deadline and r.place < 8 for r in got)
-    assert mix_sources(docs.limit(0), {}).count() == 0
+    assert mix_sources(docs.limit(0), tempered_weights(docs.limit(0))).count() == 0
 
 
 def test_empty_tables(spark):
