@@ -1,51 +1,52 @@
 """Balanced shards that keep equal documents together, by label propagation.
 
-Documents with equal texts are linked.  They start in the shard their id
-hashes to; in each round a join tells them where most of their copies are,
-and they move there as far as the shard's quota lasts.  Copies that start in
-one shard travel as one row, so a group of any size is a handful of rows in
-every round.  At the end unlinked documents fill the shards up evenly.
+Documents with equal texts form a group.  They start in the shard their id
+hashes to; in each round a group votes for the shard that holds most of its
+copies, among those with room for all of it, and moves there as far as the
+room lasts.  Rounds go on until no group left fits into any shard.  A group
+travels as one row, whatever its size.  At the end the other documents fill
+the shards up evenly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlog.llm.common import Scratch, numbered
+from fleetlog.llm.common import Scratch, numbered, small_side
 
-ROUNDS = 6
 #: Documents of a shard are numbered in parallel: this many ranges of texts,
 #: each cut in so many parts by document.
 TEXT_PARTS, DOC_PARTS = 1024, 64
 
 
-def _move(batches: DataFrame, capacity: float, turn: int) -> DataFrame:
-    """One round: batches of copies move to the shard that holds most of them."""
-    votes = batches.groupBy("key", "shard").agg(F.sum("n").alias("votes"))
-    wanted = votes.groupBy("key").agg(F.max_by("shard", F.struct("votes", F.xxhash64("key", "shard"))).alias("target"))
-    moves = batches.join(wanted, "key")
-    going = F.when(F.col("target") != F.col("shard"), F.col("n")).otherwise(0)
-    # The quota of a shard is the room that linked documents leave in it.
-    held = moves.groupBy(F.col("shard").alias("place")).agg(F.sum("n").alias("held"))
-    asked = moves.groupBy(F.col("target").alias("place")).agg(F.sum(going).alias("asked"))
-    quota = asked.join(held, "place", "left").select(
-        F.col("place").alias("target"), ((F.lit(capacity) - F.coalesce("held", F.lit(0))) / F.greatest("asked", F.lit(1))).alias("share"))
-    # A group goes together, unless it would take much of a shard.
-    unit = F.when(F.col("total") * 4 > capacity, F.xxhash64("key", "origin", F.lit(turn))).otherwise(F.xxhash64("key", F.lit(turn)))
-    draw = F.pmod(unit, F.lit(1_000_000)) / 1_000_000
-    return moves.join(F.broadcast(quota), "target").select(
-        "key", "origin", "n", "total", F.when(draw < F.col("share"), F.col("target")).otherwise(F.col("shard")).alias("shard"),
-        "target")
+def _vote(groups: DataFrame, free: list[int], turn: int) -> DataFrame:
+    """One round: each group's ``target``, null if it fits nowhere, and whether
+    it ``moves`` there.  Large groups go first."""
+    def choice(i: int):
+        draw = (F.pmod(F.xxhash64("key", F.lit(i), F.lit(turn)), F.lit(1_000_000)) + 1) / 1_000_001
+        # Without copies in a shard with room, groups spread by free room.
+        return F.when(F.col("total") <= free[i], F.struct(
+            F.coalesce(F.col("copies")[i], F.lit(0)).alias("votes"), (F.ln(draw) / max(free[i], 1)).alias("draw"), F.lit(i).alias("shard")))
+
+    asked = groups.withColumn("target", F.array_max(F.array(*map(choice, range(len(free)))))["shard"])
+    asked = asked.withColumn("_part", F.pmod("key", F.lit(TEXT_PARTS)) - F.floor(F.log2("total")) * TEXT_PARTS)
+    parts = asked.where("target is not null").groupBy("target", "_part").agg(F.sum("total").alias("_rows"))
+    earlier = Window.partitionBy("target").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    within = Window.partitionBy("target", "_part").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    asked = asked.withColumn("_upto", F.sum("total").over(within)).join(parts, ["target", "_part"], "left")
+    room = F.array(*map(F.lit, free))[F.col("target")]
+    return asked.select("key", "total", "copies", "target", F.coalesce(F.col("_before") + F.col("_upto") <= room, F.lit(False)).alias("moves"))
 
 
 def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 8) -> DataFrame:
     """One row per row of ``docs``: id, ``size`` (UTF-8 bytes of the text plus
     1), ``text_crc32``, ``shard`` and ``slot``, the row's number in its shard.
 
-    Shards differ by at most one row.  Equal texts share a shard except where
-    one is full.  A null text has no bytes and counts as equal to an empty
-    one.  Repeated rows are copies like any other."""
+    Shards differ by at most one row.  Equal texts share a shard unless no
+    shard has room left for all of them.  A null text has no bytes and counts
+    as equal to an empty one.  Repeated rows are copies like any other."""
     spark = docs.sparkSession
     scratch, result = Scratch(spark, "label-propagation"), Scratch(spark, "shards")
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -55,21 +56,28 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = rows.count()
 
     batches = rows.groupBy("key", "origin").agg(F.count(F.lit(1)).alias("n"))
-    groups = batches.groupBy("key").agg(F.sum("n").alias("total")).where("total > 1")
-    batches = scratch.save(batches.join(groups, "key").withColumn("shard", F.col("origin")))
-    for turn in range(ROUNDS):
-        moved = scratch.save(_move(batches, total / shards, turn))
-        batches = moved.drop("target")
-        if moved.where("shard <> target").isEmpty():
+    groups = scratch.save(batches.groupBy("key").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("origin", "n"))).alias("copies")).where("total > 1"))
+    free, turn = [total // shards] * shards, 0
+    homes = groups.select("key", F.lit(None).cast("int").alias("home")).limit(0)
+    while True:
+        asked = scratch.save(_vote(groups, free, turn))
+        moved = asked.where("moves").groupBy("target").agg(F.sum("total")).collect()
+        groups, turn = asked.where("not moves").select("key", "total", "copies"), turn + 1
+        if not moved:
             break
+        homes = homes.union(asked.where("moves").select("key", "target"))
+        for shard, n in moved:
+            free[shard] -= n
+    homes = scratch.save(homes.union(groups.select("key", F.lit(None).cast("int"))).withColumn("linked", F.lit(True)))
 
-    placed = rows.join(batches.select("key", "origin", "shard"), ["key", "origin"], "left").withColumns(
-        {"linked": F.col("shard").isNotNull(), "shard": F.coalesce("shard", "origin")})
-    # Linked documents come first and copies next to each other, so what a full
-    # shard gives away is unlinked documents or, failing those, whole groups.
-    own = F.pmod(F.xxhash64("doc"), F.lit(TEXT_PARTS * DOC_PARTS))
-    bucket = F.when(F.col("linked"), F.pmod("key", F.lit(TEXT_PARTS)) * DOC_PARTS + own % DOC_PARTS).otherwise(
-        TEXT_PARTS * DOC_PARTS + own)
+    # Whole groups come first, then those that fit nowhere, then unlinked
+    # documents, so a full shard gives away the last and never splits the first.
+    placed = rows.join(small_side(homes), "key", "left").withColumn("shard", F.coalesce("home", "origin"))
+    parts = TEXT_PARTS * DOC_PARTS
+    own = F.pmod(F.xxhash64("doc"), F.lit(parts))
+    by_text = F.pmod("key", F.lit(TEXT_PARTS)) * DOC_PARTS + own % DOC_PARTS
+    bucket = F.when(F.col("home").isNotNull(), by_text).when(F.col("linked"), by_text + parts).otherwise(own + 2 * parts)
     placed = scratch.save(numbered(placed, ["shard"], bucket, ["key", "doc"], "slot"))
 
     counts = dict(placed.groupBy("shard").count().collect())

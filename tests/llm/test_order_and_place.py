@@ -91,6 +91,17 @@ def test_a_hot_group_fills_several_shards(spark):
     assert sorted(Counter(r.shard for r in got).values()) == [30] * 4
 
 
+@pytest.mark.parametrize("hot, copies", [(1000, 2), (0, 3), (1500, 5)])
+def test_only_groups_that_fit_nowhere_are_split(spark, hot, copies):
+    data = [(i, "same" if i < hot else f"text {i // copies}" if i < 2900 else f"single {i}", None, 1) for i in range(3000)]
+    got = balanced_shards(spark.createDataFrame(data, SCHEMA).repartition(4)).collect()
+    assert sorted(Counter(r.shard for r in got).values()) == [375] * 8
+    places = defaultdict(set)
+    for r in got:
+        places[data[r.doc_id][1]].add(r.shard)
+    assert [text for text, own in places.items() if len(own) > 1 and text != "same"] == []
+
+
 def test_every_block_runs_in_its_window():
     lanes = [Lane(0.5, 1, 50_000), Lane(0.3, 1, 30_000), Lane(0.1, 1, 10_000), Lane(0.01, 10, 1_000), Lane(1e-9, 1, 1)]
     plan, total = list(schedule(lanes)), sum(x.weight * x.sources for x in lanes)
