@@ -47,16 +47,20 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents in the order of the mix, so that documents packed
-    together come from sources in proportion to their weights."""
-    order = mix_sources(docs, tempered_weights(docs)).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_order"))
-    placed = docs.join(small_side(order.where("doc_id is not null")), "doc_id", "left")
-    return placed.repartitionByRange("_order", "doc_id").sortWithinPartitions("_order", "doc_id").select(docs.columns)
+    """The same documents with their place in the mix, ``mix_slot`` and
+    ``mix_place``: files read back keep columns, but not the order of rows."""
+    # Documents without an id are told apart by their text.
+    docs = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    order = mix_sources(docs, tempered_weights(docs), "_key").groupBy("_key").agg(F.min(F.struct("slot", "place")).alias("_order"))
+    return docs.join(small_side(order), "_key", "left").select(
+        *[c for c in docs.columns if c != "_key"], F.col("_order.slot").alias("mix_slot"), F.col("_order.place").alias("mix_place"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of 1,024 tokens."""
-    return pack_documents(docs)
+    """Training sequences of 1,024 tokens, numbered in the order of the mix, so
+    that any first part of them has sources in proportion to their weights."""
+    order = ["mix_slot", "mix_place", "doc_id"]
+    return pack_documents(docs.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from corpus_pipeline import mixed_sources, packed
 from fleetlog.llm.mixing import Lane, mix_sources, schedule, tempered_weights
 from fleetlog.llm.packing import byte_encoder, pack_documents
 from fleetlog.llm.sharding import balanced_shards
@@ -133,6 +134,14 @@ def test_mix_keeps_every_row_and_fills_blocks(spark):
     assert mix_sources(docs.limit(0), tempered_weights(docs.limit(0))).count() == 0
 
 
+def test_sequences_follow_the_mix_whatever_the_order_of_files(spark):
+    text = "a" + " a" * 1022  # with its end, one whole sequence
+    data = [(i, text, "big" if i % 10 else f"s{i % 3}", 1) for i in range(300)]
+    docs = mixed_sources(spark, spark.createDataFrame(data, SCHEMA), "").repartition(5)
+    mixed = [r.doc_id for r in docs.orderBy("mix_slot", "mix_place").collect()]
+    assert [r.doc_id for r in packed(spark, docs, "").orderBy("sequence_id").collect()] == mixed
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert pack_documents(empty).count() == balanced_shards(empty).count() == 0
