@@ -1,8 +1,7 @@
 """Checking user-supplied Java regexes before they reach a job.
 
 One invalid pattern in an ``rlike`` fails the whole job, so callers test the
-distinct patterns first (a short list: one per rule, not per row), with the
-Java engine that the job uses.
+distinct patterns first, with the Java engine that the job uses.
 """
 
 from __future__ import annotations
@@ -13,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Invalid patterns that an error message names, at most.
+NAMED_PATTERNS = 20
+#: Null if ``pattern`` does not compile.
+_COMPILED = "try_reflect('java.util.regex.Pattern', 'matches', pattern, '')"
+
+
 class InvalidPatternError(ValueError):
     """Raised when a log regex does not compile."""
 
@@ -21,8 +26,7 @@ def invalid_patterns(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
     """The patterns that do not compile as Java regexes.  Compiling one gives
     null if it is invalid; a job that fails for another reason raises."""
     rows = [(p,) for p in sorted({p for p in patterns if p is not None})]
-    compiled = F.expr("try_reflect('java.util.regex.Pattern', 'matches', pattern, '')")
-    return [r[0] for r in spark.createDataFrame(rows, "pattern string").where(compiled.isNull()).orderBy("pattern").collect()]
+    return [r[0] for r in spark.createDataFrame(rows, "pattern string").where(F.expr(_COMPILED).isNull()).orderBy("pattern").collect()]
 
 
 def distinct_patterns(df: DataFrame, column: str) -> list[str]:
@@ -31,14 +35,14 @@ def distinct_patterns(df: DataFrame, column: str) -> list[str]:
     return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
 
 
-def require_valid_patterns(spark: SparkSession, df: DataFrame, column: str, anchored: bool = False) -> None:
-    """Fail with a message naming every invalid pattern of ``column``."""
-    pats = distinct_patterns(df, column)
-    if anchored:
-        pats_to_check = {p: r"\A(?:" + p + r")\z" for p in pats}
-    else:
-        pats_to_check = {p: p for p in pats}
-    bad_wrapped = set(invalid_patterns(spark, pats_to_check.values()))
-    bad = [p for p, w in pats_to_check.items() if w in bad_wrapped]
+def require_valid_patterns(df: DataFrame, column: str, anchored: bool = False) -> None:
+    """Fail with a message naming invalid patterns of ``column``, the first
+    ``NAMED_PATTERNS`` of them.  Patterns are checked where they are, so there
+    may be one per machine."""
+    given = df.select(F.col(column).alias("given")).where("given is not null").distinct()
+    pattern = F.concat(F.lit(r"\A(?:"), "given", F.lit(r")\z")) if anchored else F.col("given")
+    checked = given.withColumn("pattern", pattern).where(F.expr(_COMPILED).isNull())
+    bad = [r.given for r in checked.orderBy("given").limit(NAMED_PATTERNS + 1).collect()]
     if bad:
-        raise InvalidPatternError("invalid log regex: " + ", ".join(repr(b) for b in sorted(bad)))
+        more = " and others" if len(bad) > NAMED_PATTERNS else ""
+        raise InvalidPatternError("invalid log regex: " + ", ".join(map(repr, bad[:NAMED_PATTERNS])) + more)

@@ -9,13 +9,13 @@ from fleetlog.functions import glob_to_regex, last_segment, whole_match
 from fleetlog.functions.regex import require_valid_patterns
 
 
-def match_log_files(files: DataFrame, filters: DataFrame, spark=None, validate: bool = True) -> DataFrame:
+def match_log_files(files: DataFrame, filters: DataFrame, validate: bool = True) -> DataFrame:
     """Paths whose whole text the instance's log regex matches (Java syntax,
     case-sensitive).  ``filters`` holds (instance_id, log_filter); instances
     without a filter keep nothing.  Distinct regexes are validated first, so
     an invalid one fails with a message naming it."""
     if validate:
-        require_valid_patterns(spark or files.sparkSession, filters, "log_filter", anchored=True)
+        require_valid_patterns(filters, "log_filter", anchored=True)
     joined = files.join(filters.select("instance_id", "log_filter"), "instance_id")
     return joined.filter(whole_match(F.col("path"), F.col("log_filter"))).drop("log_filter")
 

@@ -4,10 +4,11 @@ exact ranks computed by brute force."""
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlog import jobs
-from fleetlog.functions.regex import invalid_patterns
+from fleetlog.functions.regex import InvalidPatternError, invalid_patterns, require_valid_patterns
 from fleetlog.sources import cloud
 from fleetlog.streaming import lines as L
 from fleetlog.tables import load
@@ -86,3 +87,12 @@ def test_invalid_patterns_found_among_many(spark):
     # Made-up rule patterns: many valid ones and two that do not compile.
     pats = [f"svc{i}=\\d+" for i in range(500)] + ["(unclosed", "x["]
     assert invalid_patterns(spark, pats) == ["(unclosed", "x["]
+
+
+def test_message_names_only_a_few_invalid_patterns(spark):
+    # Made-up filters: one per machine, the first fifty do not compile.
+    filters = spark.range(1000).selectExpr("if(id < 50, concat('(', id), concat('log', id)) log_filter")
+    with pytest.raises(InvalidPatternError) as failed:
+        require_valid_patterns(filters, "log_filter", anchored=True)
+    assert str(failed.value).count("'(") == 20 and str(failed.value).endswith(" and others")
+    require_valid_patterns(filters.where("log_filter like 'log%'"), "log_filter", anchored=True)
