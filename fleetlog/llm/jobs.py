@@ -19,6 +19,7 @@ from fleetlog.llm.secret_scan import scan_secrets
 from fleetlog.llm.sharding import balanced_shards
 from fleetlog.llm.toxicity import score_toxicity
 from fleetlog.llm.url_filter import Rule, judge_urls
+from fleetlog.llm.whitening import fixed_point, whiten
 from fleetlog.tables import load
 
 URL_RULES = [
@@ -92,3 +93,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     and every source keeps its share throughout."""
     docs = load(spark, folder, "documents")
     return mix_sources(docs, tempered_weights(docs))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest components of every embedding, scaled to variance 1."""
+    vectors = load(spark, folder, "embeddings").select("vec_id", fixed_point(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    return whiten(vectors, "vec_id", "vector", components=32)
