@@ -25,10 +25,11 @@ class Scratch:
         self._path = new_run_dir(spark, name)
         self._tables = 0
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, *by: str) -> DataFrame:
+        """``df`` written and read back; columns ``by`` divide it into folders."""
         self._tables += 1
         path = f"{self._path}/{self._tables}"
-        df.write.parquet(path)
+        df.write.partitionBy(*by).parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self) -> None:

@@ -14,6 +14,7 @@ from fleetlog.llm.mixing import mix_sources, tempered_weights
 from fleetlog.llm.near_duplicates import near_duplicates
 from fleetlog.llm.nearest_codes import nearest_codes, sign_code
 from fleetlog.llm.packing import pack_documents
+from fleetlog.llm.phrases import collocations
 from fleetlog.llm.quality import judge_quality
 from fleetlog.llm.secret_scan import scan_secrets
 from fleetlog.llm.sharding import balanced_shards
@@ -99,3 +100,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 32 strongest components of every embedding, scaled to variance 1."""
     vectors = load(spark, folder, "embeddings").select("vec_id", fixed_point(F.col("embedding"), 64, 1_000_000).alias("vector"))
     return whiten(vectors, "vec_id", "vector", components=32)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases of two and three words that belong together."""
+    return collocations(load(spark, folder, "documents"), longest=3, least=10, covered_percent=50, top=2000)
