@@ -16,12 +16,13 @@ result rests on the words themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlog.llm.common import Scratch, small_side
@@ -98,13 +99,27 @@ def _longer(words: Words, longest: int, since: np.ndarray) -> Iterator[tuple[int
             hashes = mix(full[places] * _STEP + words.hash[places + n])
 
 
-def _scan(since, turn: int, shards: int, longest: int):
+class _Slots:
+    """The slots' bytes on their way to tasks, compressed."""
+
+    def __init__(self, spark: SparkSession, since: np.ndarray) -> None:
+        self._packed = spark.sparkContext.broadcast(zlib.compress(since, 1))
+
+    def read(self) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(self._packed.value), np.uint8)
+
+    def drop(self) -> None:
+        self._packed.destroy()
+
+
+def _scan(slots: _Slots, turn: int, shards: int, longest: int):
     """Counts of the phrases that are in their cycle at a turn."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = slots.read()
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column(1)):
                 words = Words(data, offsets, batch.column(0).slice(row, end - row))
-                for n, _, hashes, active in _longer(words, longest, since.value):
+                for n, _, hashes, active in _longer(words, longest, since):
                     counted = (active <= turn) & (turn < active.astype(int) + shards)
                     found, first, counts = np.unique(hashes[counted], return_index=True, return_counts=True)
                     yield pa.record_batch({"hash": found.view(np.int64), "since": pa.array(active[counted][first], pa.int32()),
@@ -112,16 +127,17 @@ def _scan(since, turn: int, shards: int, longest: int):
     return scan
 
 
-def _read_off(since, longest: int):
+def _read_off(slots: _Slots, longest: int):
     """Words and counts of the phrases found; a null phrase counts all words."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = slots.read()
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column(1)):
                 words = Words(data, offsets, batch.column(0).slice(row, end - row))
                 sizes = np.bincount(words.group, minlength=len(words.names))
                 yield _counted(words.names, pa.nulls(len(sizes), pa.string()), 0, sizes)
-                for n, places, hashes, _ in _longer(words, longest, since.value):
-                    places = places[since.value[hashes >> np.uint64(64 - SLOT_BITS)] < NEVER]
+                for n, places, hashes, _ in _longer(words, longest, since):
+                    places = places[since[hashes >> np.uint64(64 - SLOT_BITS)] < NEVER]
                     if len(places):
                         group, phrase, counts = words.phrases(places, n)
                         yield _counted(group, phrase, n, counts)
@@ -145,11 +161,13 @@ def frequent_phrases(docs: DataFrame, tables: Scratch, longest: int, least: int,
     slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS) + 1
     counts, turn, last = None, 0, 0
     while turn < last + shards:
+        slots = _Slots(spark, since)
         fresh = texts.where(F.col("shard") == turn % shards).select("group", "text").mapInArrow(
-            _scan(spark.sparkContext.broadcast(since), turn, shards, longest), "hash long, since int, grows boolean, seen long")
+            _scan(slots, turn, shards, longest), "hash long, since int, grows boolean, seen long")
         if counts is not None:  # those of phrases whose cycle is not over yet
             fresh = fresh.union(counts.where(F.col("since") > turn - shards))
         counts = tables.save(fresh.groupBy("hash", "since", "grows").agg(F.sum("seen").alias("seen")))
+        slots.drop()
         turn += 1
         maps = counts.where(F.col("seen") >= least).groupBy("grows", F.bitmap_bucket_number(slot).alias("part")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
@@ -159,7 +177,7 @@ def frequent_phrases(docs: DataFrame, tables: Scratch, longest: int, least: int,
             own[new] = turn
             last = turn if grows and new.any() else last
     found = texts.select("group", "text").mapInArrow(
-        _read_off(spark.sparkContext.broadcast(since), longest), "group string, phrase string, words int, count long")
+        _read_off(_Slots(spark, since), longest), "group string, phrase string, words int, count long")
     return found.groupBy("group", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("phrase").isNull() | (F.col("count") >= least))
 
 
