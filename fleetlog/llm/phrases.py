@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fleetlog.llm.common import Scratch, small_side
 from fleetlog.llm.shingles import LOWER, chunks, mix
 
-SHARDS = 3
+SHARDS = 2
 SLOT_BITS = 25
 NEVER = 255
 #: ``bitmap_construct_agg`` makes bitmaps of so many bits.
@@ -159,15 +159,18 @@ def frequent_phrases(docs: DataFrame, tables: Scratch, longest: int, least: int,
         (F.spark_partition_id() % shards).alias("shard")), "shard")
     since = np.full(1 << SLOT_BITS, NEVER, np.uint8)
     slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS) + 1
-    counts, turn, last = None, 0, 0
+    counts, counted, turn, last = None, None, 0, 0
     while turn < last + shards:
         slots = _Slots(spark, since)
         fresh = texts.where(F.col("shard") == turn % shards).select("group", "text").mapInArrow(
             _scan(slots, turn, shards, longest), "hash long, since int, grows boolean, seen long")
         if counts is not None:  # those of phrases whose cycle is not over yet
             fresh = fresh.union(counts.where(F.col("since") > turn - shards))
-        counts = tables.save(fresh.groupBy("hash", "since", "grows").agg(F.sum("seen").alias("seen")))
+        before, counted = counted, Scratch(spark, "phrase-counts")
+        counts = counted.save(fresh.groupBy("hash", "since", "grows").agg(F.sum("seen").alias("seen")))
         slots.drop()
+        if before:
+            before.drop()
         turn += 1
         maps = counts.where(F.col("seen") >= least).groupBy("grows", F.bitmap_bucket_number(slot).alias("part")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
@@ -176,6 +179,7 @@ def frequent_phrases(docs: DataFrame, tables: Scratch, longest: int, least: int,
             new = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool) & (own == NEVER)
             own[new] = turn
             last = turn if grows and new.any() else last
+    counted.drop()
     found = texts.select("group", "text").mapInArrow(
         _read_off(_Slots(spark, since), longest), "group string, phrase string, words int, count long")
     return found.groupBy("group", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("phrase").isNull() | (F.col("count") >= least))
