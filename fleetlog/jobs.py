@@ -756,17 +756,13 @@ def line_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- line stream (streaming form)
 
-def _run_query(spark, name, start):
+def _run(spark, name, start):
     paths = StreamPaths(new_run_dir(spark, name))
     q = start(paths)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return paths, q
-
-
-def _run(spark, name, start):
-    return _run_query(spark, name, start)[0]
+    return paths
 
 
 def _follow(spark, folder):
@@ -791,16 +787,14 @@ def _followed(spark, folder):
 def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the landed lines as a stream; the result is the sink's contents."""
     paths = _follow(spark, folder)
-    return spark.read.parquet(paths.sink("lines")).select(
+    return stream_jobs.read_followed(spark, paths).select(
         "instance_id", "path", "seq", "hostname", "ts", "message", "severity")
 
 
 def stream_forward_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming forwarder: routed, framed records (quarantine aside)."""
-    ensure_utc(spark)
-    stream = stream_jobs.table_stream(spark, table_path(folder, "log_lines"))
-    rt = _routes(spark, folder)
-    paths = _run(spark, "forward-lines", lambda p: stream_jobs.start_forward_lines(stream, rt, p))
+    followed, rt = _followed(spark, folder), _routes(spark, folder)
+    paths = _run(spark, "forward-lines", lambda p: stream_jobs.start_forward_lines(followed, rt, p))
     return spark.read.parquet(paths.sink("records")).select("instance_id", "path", "seq", "token", "record")
 
 
@@ -813,9 +807,14 @@ def label_counts(spark: SparkSession, folder: str, mode: str = "complete",
     ensure_utc(spark)
     followed = _followed(spark, folder)
     rt, rs = _routes(spark, folder), _rule_sets(spark, folder)
-    paths, q = _run_query(spark, "label-counts", lambda p: stream_jobs.start_label_counts(
-        followed, rt, rs, p, mode=mode, watermark=watermark))
-    stream_jobs.write_dropped_late_rows(spark, q, paths)
+    watch = []
+
+    def start(paths):
+        query, late = stream_jobs.start_label_counts(followed, rt, rs, paths, mode=mode, watermark=watermark)
+        watch.append(late)
+        return query
+    paths = _run(spark, "label-counts", start)
+    watch[0].finish()
     return spark.read.parquet(paths.sink("counts")).select("log_key", "label_id", "bucket_start", "lines")
 
 
