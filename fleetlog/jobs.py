@@ -141,9 +141,11 @@ def instance_state_changes(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- selection
 
 @shared_input
-def _classified(spark, folder, key_dirs=selection.DEFAULT_KEY_DIRS):
-    return discover.classify_fleet(load(spark, folder, "cloud_snapshots"), load(spark, folder, "key_files"),
-                                   key_dirs)
+def _classified(spark, folder):
+    """Current instances by the key pairs of their region, whichever of its snapshots lists them."""
+    snaps = load(spark, folder, "cloud_snapshots")
+    return selection.eligible_instances(cloud.read_cloud_snapshot(snaps), cloud.read_key_pairs(snaps),
+                                        load(spark, folder, "key_files"), listed_by="region")
 
 
 def eligible_instances(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,8 +238,10 @@ def _catalog(spark, folder):
 
 
 def match_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Found paths that the machine's log regex matches as a whole."""
-    return file_ops.match_log_files(_files(spark, folder), _filters(spark, folder))
+    """Found paths that the machine's log regex matches as a whole.  Only the
+    first stanza of an address counts; a machine may have several addresses."""
+    filters = effective_stanzas(spark, folder).select("instance_id", "log_filter").distinct()
+    return file_ops.match_log_files(_files(spark, folder), filters).distinct()
 
 
 def match_log_files_in_roots(spark: SparkSession, folder: str, log_filter: str = ".*log") -> DataFrame:
@@ -546,15 +550,15 @@ def write_replayed_lines(spark: SparkSession, folder: str, out_dir: str) -> str:
 
 def render_after_sync(spark: SparkSession, folder: str, endpoint: str = render.DEFAULT_ENDPOINT,
                       poll_seconds: int = render.DEFAULT_POLL_SECONDS) -> DataFrame:
-    """Forwarder config per synced machine after the sync is applied."""
+    """Forwarder config of every host after the sync is applied."""
     log_plan, snap = next_catalog_after_sync(spark, folder)
     return apply_sync.render_after_sync(log_plan, snap, endpoint=endpoint, poll_seconds=poll_seconds)
 
 
 def write_sync_results(spark: SparkSession, folder: str, out_dir: str) -> str:
     """Publish a whole sync under a new directory of ``out_dir``: the log
-    plan, the next catalog snapshot and one forwarder config per synced
-    machine (a table, not a file per machine).  Returns the directory."""
+    plan, the next catalog snapshot and one forwarder config per host and
+    synced machine (a table, not a file per machine).  Returns the directory."""
     log_plan, snap = next_catalog_after_sync(spark, folder)
     return snapshots.write_tables(
         {"log_plan": log_plan, "catalog": snap, "configs": render_after_sync(spark, folder)},
@@ -842,7 +846,7 @@ def fleet_coverage(spark: SparkSession, folder: str) -> DataFrame:
     files_seen = load(spark, folder, "log_lines").select("instance_id", "path").distinct()
     forwarding = files_seen.join(_routes(spark, folder).select("instance_id", "path"), ["instance_id", "path"],
                                  "left_semi")
-    return reports.fleet_coverage(cls, _accounts(spark, folder), cls, configs, bound, forwarding)
+    return reports.fleet_coverage(cls, _accounts(spark, folder), configs, bound, forwarding)
 
 
 def config_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,14 @@ def assign_file_tags(logs: DataFrame) -> DataFrame:
         (F.count(F.lit(1)).over(wc) > 1).alias("slug_collision"))
 
 
+def reject_reason(token: Column, path: Column, tag: Column) -> Column:
+    """Why a log gets no block in a config; null if it gets one."""
+    return (F.when(token.isNull(), F.lit("no_token"))
+            .when(path.isNull(), F.lit("no_path"))
+            .when(path.rlike(CONTROL_CHARS), F.lit("control_character"))
+            .when(F.coalesce(tag.rlike(UNSAFE_TAG), F.lit(True)), F.lit("unsafe_name")))
+
+
 def _follow_block(path: Column, tag: Column, place: Column) -> Column:
     return F.concat_ws("\n",
                        F.concat(F.lit("$InputFileName "), path),
@@ -82,8 +90,8 @@ def render_forwarder_configs(catalog: DataFrame, endpoint: str = DEFAULT_ENDPOIN
     """One config text per catalog host (hosts without logs included).
 
     ``catalog`` holds host rows and log rows as produced by the catalog
-    reader.  Logs without a token, and logs whose path contains a control
-    character, get no block (see :func:`forwarder_config_rejects`)."""
+    reader.  Logs without a token, and those that cannot be written into a
+    directive, get no block (see :func:`forwarder_config_rejects`)."""
     if dialect not in ("indexed", "slug"):
         raise ValueError(f"unknown dialect {dialect!r}")
     entry = F.when(F.col("log_pos").isNotNull(), F.struct(
@@ -97,9 +105,7 @@ def render_forwarder_configs(catalog: DataFrame, endpoint: str = DEFAULT_ENDPOIN
         e["filename"].alias("path"), F.concat(F.lit("tag"), i).alias("place"),
         (F.concat(F.lit("tag"), i) if dialect == "indexed" else slug(e["log_name"])).alias("tag")))
     per_host = per_host.select("account_key", "host_key", F.filter(
-        indexed, lambda e: e["token"].isNotNull() & e["path"].isNotNull() & ~e["path"].rlike(CONTROL_CHARS)
-        & ~F.coalesce(e["tag"].rlike(UNSAFE_TAG), F.lit(True)))
-        .alias("fwd"))
+        indexed, lambda e: reject_reason(e["token"], e["path"], e["tag"]).isNull()).alias("fwd"))
     follow = F.array_join(F.transform("fwd", lambda e: _follow_block(e["path"], e["tag"], e["place"])), "\n\n")
     routes = F.array_join(F.transform("fwd", lambda e: _route(e["token"], e["tag"], e["place"], endpoint, dialect)), "\n")
     bindings = F.array_join(F.transform("fwd", lambda e: F.concat(
@@ -119,6 +125,13 @@ def render_forwarder_configs(catalog: DataFrame, endpoint: str = DEFAULT_ENDPOIN
 
 
 def forwarder_config_rejects(catalog: DataFrame) -> DataFrame:
-    """Tokened logs left out of configs because their path has a control character."""
-    return catalog.filter(F.col("token").isNotNull() & F.col("filename").rlike(CONTROL_CHARS)).select(
-        "account_key", "host_key", "log_key", "filename", F.lit("control_character").alias("reason"))
+    """Tokened logs that have no block in the config of a dialect, with the
+    reason: no path, a control character in it, or (slug only, where the name
+    is the tag) a name that would break a directive."""
+    indexed = reject_reason(F.col("token"), F.col("filename"), F.lit("tag0"))
+    reasons = F.array(
+        F.struct(F.lit("indexed").alias("dialect"), indexed.alias("reason")),
+        F.struct(F.lit("slug").alias("dialect"), reject_reason(F.col("token"), F.col("filename"), slug(F.col("log_name"))).alias("reason")))
+    logs = catalog.filter(F.col("token").isNotNull() & F.col("log_pos").isNotNull())
+    return logs.select("account_key", "host_key", "log_key", "filename", F.explode(reasons).alias("r")).select(
+        "account_key", "host_key", "log_key", "filename", "r.dialect", "r.reason").filter("reason is not null")

@@ -49,12 +49,13 @@ def eligibility_reason(state: Column, platform: Column, key_path: Column, key_na
             .when(platform.isNotNull(), F.lit("other_platform")))
 
 
-def eligible_instances(instances: DataFrame, snapshot_keys: DataFrame, key_files: DataFrame,
-                       key_dirs: Sequence[str] = DEFAULT_KEY_DIRS) -> DataFrame:
-    """Classify current instances.  A key resolves when the instance's own
-    snapshot lists it and a key file exists for it."""
-    resolved = resolve_key_files(snapshot_keys.select("snapshot_id", "key_name"), key_files, key_dirs)
-    joined = instances.join(resolved, ["snapshot_id", "key_name"], "left")
+def eligible_instances(instances: DataFrame, key_pairs: DataFrame, key_files: DataFrame,
+                       key_dirs: Sequence[str] = DEFAULT_KEY_DIRS, listed_by: str = "snapshot_id") -> DataFrame:
+    """Classify current instances.  A key resolves when ``key_pairs`` lists it
+    for the instance's own snapshot (or region, if ``listed_by`` says so) and a
+    key file exists for it."""
+    resolved = resolve_key_files(key_pairs.select(listed_by, "key_name"), key_files, key_dirs)
+    joined = instances.join(resolved, [listed_by, "key_name"], "left")
     reason = eligibility_reason(F.col("state"), F.col("platform"), F.col("key_path"), F.col("key_name"))
     return joined.select("*", reason.alias("reason")).withColumn("eligible", F.col("reason").isNull())
 

@@ -23,19 +23,19 @@ WITH elig AS (
                                                                            ip DESC) AS rn
                      FROM inst WHERE i.id IS NOT NULL) WHERE rn = 1
     ), kp AS (
-      SELECT DISTINCT snapshot_id, unnest(from_json(j->'key_pairs', '["VARCHAR"]')) AS key_name FROM good
+      SELECT DISTINCT region, unnest(from_json(j->'key_pairs', '["VARCHAR"]')) AS key_name FROM good
     ), dirs AS (
       SELECT * FROM (VALUES (0, '~/.ssh/'), (1, '/opt/keys'), (2, '/srv/admin/keys/')) t(dir_pos, dir)
     ), resolved AS (
-      SELECT kp.snapshot_id, kp.key_name, arg_max(kf.path, dirs.dir_pos) AS key_path
+      SELECT kp.region, kp.key_name, arg_max(kf.path, dirs.dir_pos) AS key_path
       FROM kp CROSS JOIN dirs
       JOIN key_files kf ON kf.path = dirs.dir || CASE WHEN ends_with(dirs.dir, '/') THEN '' ELSE '/' END
                                      || kp.key_name || '.pem'
-      GROUP BY kp.snapshot_id, kp.key_name
+      GROUP BY kp.region, kp.key_name
     ), j AS (
-      SELECT cur.i.id AS instance_id, region, i.state AS state, i.platform AS platform, i.key_name AS key_name,
+      SELECT cur.i.id AS instance_id, cur.region, i.state AS state, i.platform AS platform, i.key_name AS key_name,
              r.key_path
-      FROM cur LEFT JOIN resolved r ON r.snapshot_id = cur.snapshot_id AND r.key_name = cur.i.key_name
+      FROM cur LEFT JOIN resolved r ON r.region = cur.region AND r.key_name = cur.i.key_name
     )
     SELECT instance_id, region, reason IS NULL AS eligible, reason, key_path FROM (
     SELECT instance_id, region,
@@ -71,7 +71,7 @@ snap AS (
                                                                            ip DESC) AS rn
                      FROM inst WHERE i.id IS NOT NULL) WHERE rn = 1
     )
-    SELECT i.id AS instance_id, region, i.state AS state, i.platform AS platform, i.key_name AS key_name,
+    SELECT i.id AS instance_id, cur.region, i.state AS state, i.platform AS platform, i.key_name AS key_name,
            i.ip_address AS ip_address,
            map_from_entries(list_transform(
                list_distinct(list_filter(list_transform(coalesce(i.tags, []), lambda t: t.Key), lambda k: k IS NOT NULL)),

@@ -13,11 +13,13 @@ WITH l AS (
 ), st AS (
   SELECT config_file, stanza_pos,
          list_filter(string_split_regex(arg_min(v, ln) FILTER (WHERE k = 'host'), '\s+'), lambda x: x <> '') AS aliases,
+         arg_min(v, ln) FILTER (WHERE k = 'hostname') AS hostname,
          arg_min(v, ln) FILTER (WHERE k = 'logfilter') AS log_filter
   FROM s WHERE stanza_pos >= 0 GROUP BY config_file, stanza_pos
 ), machines AS (
-  SELECT aliases[1] AS instance_id, arg_min(coalesce(log_filter, '/var/log/.*log'), (config_file, stanza_pos)) AS log_filter
-  FROM st WHERE coalesce(aliases[1], '') <> '*' AND aliases[1] IS NOT NULL GROUP BY aliases[1]
+  SELECT DISTINCT first.instance_id AS instance_id, first.log_filter AS log_filter FROM (
+    SELECT arg_min({'instance_id': aliases[1], 'log_filter': coalesce(log_filter, '/var/log/.*log')}, (config_file, stanza_pos)) AS first
+    FROM st WHERE coalesce(aliases[1], '') <> '*' AND aliases[1] IS NOT NULL GROUP BY coalesce(hostname, aliases[1]))
 ), latest_listing AS (
   SELECT instance_id, root, body FROM (
     SELECT *, row_number() OVER (PARTITION BY instance_id, root ORDER BY listed_at DESC, listing_id DESC) AS rn
@@ -36,7 +38,7 @@ WITH l AS (
 ), files AS (
   SELECT instance_id, path, min(o + idx) AS file_pos FROM fr GROUP BY instance_id, path
 ), matched AS (
-  SELECT f.instance_id, f.path, f.file_pos FROM files f JOIN machines m USING (instance_id)
+  SELECT DISTINCT f.instance_id, f.path, f.file_pos FROM files f JOIN machines m USING (instance_id)
   WHERE regexp_full_match(f.path, m.log_filter)
 ), latest_config AS (
   SELECT * FROM (

@@ -12,27 +12,24 @@ from pyspark.sql import functions as F
 from fleetlog.streaming.lines import distinct_facts, hour_bucket, lag_micros, rule_matches
 
 
-def fleet_coverage(instances: DataFrame, accounts: DataFrame, eligible: DataFrame, configs: DataFrame,
-                   bound: DataFrame, forwarding: DataFrame) -> DataFrame:
+def fleet_coverage(instances: DataFrame, accounts: DataFrame, configs: DataFrame, bound: DataFrame,
+                   forwarding: DataFrame) -> DataFrame:
     """Per (account, region): instances, and how many are eligible,
     configured, bound to a catalog host and forwarding lines.
 
-    ``accounts``: (instance_id, account_key); the other inputs are instance
-    id sets (``eligible`` with an ``eligible`` flag)."""
+    ``instances``: one row per instance with an ``eligible`` flag;
+    ``accounts``: (instance_id, account_key); the others are instance id sets."""
     acc = accounts.groupBy("instance_id").agg(F.min("account_key").alias("account_key"))
-    flags = (instances.select("instance_id", "region")
+    flags = (instances.select("instance_id", "region", "eligible")
              .join(acc, "instance_id", "left")
-             .join(eligible.select("instance_id", "eligible"), "instance_id", "left")
              .join(configs.select("instance_id").distinct().withColumn("_conf", F.lit(True)), "instance_id", "left")
              .join(bound.select("instance_id").distinct().withColumn("_bound", F.lit(True)), "instance_id", "left")
              .join(forwarding.select("instance_id").distinct().withColumn("_fwd", F.lit(True)), "instance_id",
                    "left"))
 
-    def n(flag):
-        return F.count_distinct(F.when(F.coalesce(flag, F.lit(False)), F.col("instance_id")))
     return flags.groupBy("account_key", "region").agg(
-        F.count_distinct("instance_id").alias("instances"), n(F.col("eligible")).alias("eligible"),
-        n(F.col("_conf")).alias("configured"), n(F.col("_bound")).alias("bound"), n(F.col("_fwd")).alias("forwarding"))
+        F.count(F.lit(1)).alias("instances"), F.count_if("eligible").alias("eligible"), F.count_if("_conf").alias("configured"),
+        F.count_if("_bound").alias("bound"), F.count_if("_fwd").alias("forwarding"))
 
 
 def config_drift(bound: DataFrame, bindings: DataFrame, catalog: DataFrame) -> DataFrame:
