@@ -21,39 +21,55 @@ from fleetlog.tables import load
 REJECT_BELOW = 0.3
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(small_side(ids.select("doc_id").distinct()), "doc_id", "left_anti")
+#: Rows of text that go to Python at once.
+BATCH_ROWS = 1000
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column that tells all rows apart, and its name.
+
+    Ids may be missing or repeated, so stages decide by this column.  The table
+    is written, as numbers given while reading could change."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)  # bounds the memory beside the heap
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    return Scratch(spark, "numbered-documents").save(docs.withColumn(row, F.monotonically_increasing_id())), row
+
+
+def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    return docs.join(small_side(dropped.select(row)), row, "left_anti").drop(row)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are not clearly bad."""
-    judged = judge_quality(docs, load(spark, folder, "labels"))
-    return _without(docs, judged.where(F.col("quality") < REJECT_BELOW))
+    """Documents that are not clearly bad.  Rows without an id, which have no
+    labels, are judged like all others."""
+    docs, row = _numbered(spark, docs)
+    labels = load(spark, folder, "labels").select(F.col("doc_id").alias("_labelled"), F.col("quality").alias("_quality"))
+    labels = docs.select("doc_id", row).join(labels, F.col("doc_id") == F.col("_labelled")).select(row, F.col("_quality").alias("quality"))
+    return _without(docs, row, judge_quality(docs, labels, row).where(F.col("quality") < REJECT_BELOW))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    groups = exact_duplicates(docs)
-    # Rows that repeat an id share its fate, so such ids are reduced to one row.
-    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.max("kept").alias("kept"))
-    dropped, twice = repeated.where("not kept"), repeated.where("kept and rows > 1")
-    once = _without(docs, dropped.select("doc_id").union(twice.select("doc_id")))
-    return once.union(docs.join(small_side(twice.select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    docs, row = _numbered(spark, docs)
+    return _without(docs, row, exact_duplicates(docs, row).where("not kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    docs, row = _numbered(spark, docs)
+    return _without(docs, row, near_duplicates(docs, row).where("not kept"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The same documents with their place in the mix, ``mix_slot`` and
-    ``mix_place``: files read back keep columns, but not the order of rows."""
-    # Documents without an id are told apart by their text.
-    docs = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
-    order = mix_sources(docs, tempered_weights(docs), "_key").groupBy("_key").agg(F.min(F.struct("slot", "place")).alias("_order"))
-    return docs.join(small_side(order), "_key", "left").select(
-        *[c for c in docs.columns if c != "_key"], F.col("_order.slot").alias("mix_slot"), F.col("_order.place").alias("mix_place"))
+    ``mix_place``: files read back keep columns, but not the order of rows.
+    Columns of these names are replaced."""
+    docs, row = _numbered(spark, docs.drop("mix_slot", "mix_place"))
+    order = Scratch(spark, "mix-order").save(mix_sources(docs, tempered_weights(docs), row).select(
+        row, F.col("slot").alias("mix_slot"), F.col("place").alias("mix_place")))
+    return docs.join(small_side(order), row).drop(row)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
