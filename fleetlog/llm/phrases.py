@@ -180,7 +180,8 @@ def frequent_phrases(docs: DataFrame, tables: Scratch, longest: int, least: int,
             own[new] = turn
             last = turn if grows and new.any() else last
     counted.drop()
-    found = texts.select("group", "text").mapInArrow(
+    # Each task sends every common phrase once, so few long tasks send least.
+    found = texts.select("group", "text").coalesce(2 * spark.sparkContext.defaultParallelism).mapInArrow(
         _read_off(_Slots(spark, since), longest), "group string, phrase string, words int, count long")
     return found.groupBy("group", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("phrase").isNull() | (F.col("count") >= least))
 
@@ -206,21 +207,28 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
     found = tables.save(frequent_phrases(docs, tables, longest, least, text_col, group_col, shards))
     sizes = found.where("phrase is null").select("group", F.col("count").alias("n"))
     phrases = found.where("phrase is not null")
-    several = phrases.where("words > 1").select("group", "phrase", "words", F.col("count").alias("a"), F.split("phrase", " ").alias("parts"))
-    cuts = several.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).select(
-        "group", "phrase", "a", "k", _part(F.col("parts"), 1, F.col("k")).alias("left"),
-        _part(F.col("parts"), F.col("k") + 1, F.col("words") - F.col("k")).alias("right"))
-    for side, count in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(small_side(phrases.select("group", F.col("phrase").alias(side), F.col("count").alias(count))), ["group", side])
-    a, l, r = (F.col(c).cast("decimal(15,0)") for c in "alr")
-    cuts = cuts.withColumns({"above": F.lit(1_000_000) * a * a, "below": l * r}).withColumn("score", F.expr("above div below"))
-    scored = cuts.groupBy("group", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-
+    several = phrases.where("words > 1").withColumn("parts", F.split("phrase", " "))
     inner = several.where("words > 2").withColumn("length", F.explode(F.sequence(F.lit(2), F.col("words") - 1)))
     inner = inner.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("words") - F.col("length") + 1)))
-    around = inner.groupBy("group", _part(F.col("parts"), F.col("start"), F.col("length")).alias("phrase")).agg(F.max("a").alias("around"))
-    scored = tables.save(scored.join(around, ["group", "phrase"], "left").where(
-        F.coalesce(F.col("around") * 100 < F.col("a") * covered_percent, F.lit(True))))
+    around = inner.groupBy("group", _part(F.col("parts"), F.col("start"), F.col("length")).alias("phrase")).agg(F.max("count").alias("around"))
+    kept = F.coalesce(F.col("around") * 100 < F.col("count") * covered_percent, F.lit(True))
+    several = tables.save(several.join(around, ["group", "phrase"], "left").where(kept).select(
+        F.monotonically_increasing_id().alias("id"), "group", "phrase", F.col("count").alias("a"), "parts"))
+
+    # Each cut has a left and a right part; only their counts go on from here.
+    sides = F.transform(F.sequence(F.lit(1), F.size("parts") - 1), lambda k: F.array(
+        F.struct(k.alias("k"), F.lit(0).alias("side"), _part(F.col("parts"), F.lit(1), k).alias("part")),
+        F.struct(k.alias("k"), F.lit(1).alias("side"), _part(F.col("parts"), k + 1, F.size("parts") - k).alias("part"))))
+    sides = several.select("id", "group", F.explode(F.flatten(sides)).alias("s")).select("id", "group", "s.k", "s.side", F.col("s.part").alias("phrase"))
+    counts = sides.join(small_side(phrases.select("group", "phrase", "count")), ["group", "phrase"]).groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("k", "side", "count"))).alias("counts"))
+
+    def cut(k: Column) -> Column:
+        l, r = (F.get("counts", 2 * k - place)["count"] for place in (2, 1))
+        a, left, right = (c.cast("decimal(15,0)") for c in (F.col("a"), l, r))
+        return F.struct(F.call_function("div", F.lit(1_000_000) * a * a, left * right).alias("score"), k.alias("k"), l.alias("l"), r.alias("r"))
+    scored = tables.save(several.join(counts, "id").select(
+        "group", "phrase", "a", F.array_min(F.transform(F.sequence(F.lit(1), F.size("parts") - 1), cut)).alias("cut")))
     best = Window.partitionBy("group").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     return scored.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top).join(F.broadcast(sizes), "group").select(
         F.col("group").alias(group_col), "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
