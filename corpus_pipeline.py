@@ -23,18 +23,25 @@ REJECT_BELOW = 0.3
 
 #: Rows of text that go to Python at once.
 BATCH_ROWS = 1000
+#: The numbered documents of the last stage, by application.
+_numbered_before: dict[str, Scratch] = {}
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with a column that tells all rows apart, and its name.
 
     Ids may be missing or repeated, so stages decide by this column.  The table
-    is written, as numbers given while reading could change."""
+    is written, as numbers given while reading could change, and deleted when
+    the next stage begins, for which this one's result has been written."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)  # bounds the memory beside the heap
     row = "row"
     while row in docs.columns:
         row += "_"
-    return Scratch(spark, "numbered-documents").save(docs.withColumn(row, F.monotonically_increasing_id())), row
+    application = spark.sparkContext.applicationId
+    if application in _numbered_before:
+        _numbered_before.pop(application).drop()
+    _numbered_before[application] = Scratch(spark, "numbered-documents")
+    return _numbered_before[application].save(docs.withColumn(row, F.monotonically_increasing_id())), row
 
 
 def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
