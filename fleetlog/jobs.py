@@ -778,7 +778,8 @@ def _follow(spark, folder):
     paths = _CACHE.get(key)
     if paths is None:
         stream = stream_jobs.table_stream(spark, table_path(folder, "log_lines"))
-        paths = _run(spark, "follow-lines", lambda p: stream_jobs.start_follow_lines(stream, p))
+        paths = _run(spark, "follow-lines", lambda p: stream_jobs.start_follow_lines(
+            stream, p, period=stream_jobs.BY_DAY))
         _CACHE[key] = paths
     return paths
 
