@@ -37,6 +37,32 @@ KINDS = [
 BASE = 3
 #: A value that more owners have is a copied example.
 MOST_OWNERS = 1
+#: So is one that its only owner has in more repositories than this.
+MOST_REPOSITORIES = 3
+#: Prefix sums are taken over so many pieces of a text at a time.
+_BLOCK = 512
+
+
+def _running(lengths: Column, first: Column) -> Column:
+    """``first`` plus the sum of all earlier ``lengths``, for each of them."""
+    return F.aggregate(
+        lengths, F.struct(first.alias("at"), F.array().cast("array<int>").alias("all")),
+        lambda done, length: F.struct((done["at"] + length).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all")),
+        lambda done: done["all"])
+
+
+def _starts(lengths: Column) -> Column:
+    """Where pieces of these lengths start.  Each step of ``_running`` copies
+    its array, so it runs over blocks first and then inside each block."""
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / _BLOCK).cast("int")),
+                         lambda b: F.slice(lengths, b * _BLOCK + 1, _BLOCK))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda sum_, length: sum_ + length)
+    return _with(blocks, lambda blocks: F.flatten(F.zip_with(blocks, _running(F.transform(blocks, total), F.lit(0)), _running)))
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _spans(text: Column, kind: int) -> Column:
@@ -45,12 +71,7 @@ def _spans(text: Column, kind: int) -> Column:
     marked = F.regexp_replace(text, pattern, f"{_OPEN}$1{_VALUE}$2{_CLOSE}")
     pieces = F.split(marked, _OPEN)
     # Where each piece starts in the text: all but the first have two marks.
-    starts = F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all")),
-        lambda done, piece: F.struct(
-            (done["at"] + F.length(piece) - F.when(F.size(done["all"]) > 0, 2).otherwise(0)).alias("at"),
-            F.concat(done["all"], F.array(done["at"])).alias("all")),
-        lambda done: done["all"])
+    starts = _with(F.transform(pieces, lambda piece, i: F.length(piece) - F.when(i > 0, 2).otherwise(0)), _starts)
     matches = F.transform(F.arrays_zip(pieces.alias("piece"), starts.alias("start")), lambda m: F.struct(
         m["start"].alias("start"), F.length(F.substring_index(m["piece"], _CLOSE, 1)).alias("marked"),
         F.substring_index(F.substring_index(m["piece"], _CLOSE, 1), _VALUE, -1).alias("value")))
@@ -72,7 +93,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per row of ``docs``: id, ``n_assign``, ``n_access``, ``n_hex``,
     ``base_sha256`` (of the spans of those kinds as ``kind:start:end``, joined
     by commas), ``spans`` (with the owner-specific tokens), and ``n_live`` and
-    ``n_copied``: how many spans hold a value that one owner has, or several.
+    ``n_copied``: how many spans hold a value that one owner has in a few
+    repositories, or one that is copied more widely.
 
     A repository is an owner's rows with one value of ``repository_col``.
     Spans count characters; the end is exclusive.  A null text is empty, a
@@ -93,7 +115,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.count(F.lit(1)).alias("repositories")).groupBy("value").agg(
         F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
     judged = seen.withColumn("value", F.col("span.value")).join(owners, "value")
-    live = F.col("owners") <= MOST_OWNERS
+    live = (F.col("owners") <= MOST_OWNERS) & (F.col("repositories") <= MOST_REPOSITORIES)
     judged = judged.where((F.col("span.kind") < BASE) | live).groupBy("row").agg(
         F.array_sort(F.collect_list("span")).alias("all"), F.count_if(live).alias("live"), F.count_if(~live).alias("copied"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint>>")

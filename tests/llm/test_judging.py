@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,6 +72,25 @@ def test_secret_spans_match_their_patterns(spark):
     assert shared.where("spans = ''").count() == 2
 
 
+def test_a_dump_of_many_keys_takes_linear_time(spark):
+    """The keys are made up for the test; blocks of the prefix sums end inside the text."""
+    text = "".join(f"{'é' * (i % 3)} AKIA{i:016d}" for i in range(30_000))
+    docs = [(1, text, "en", "s", 0), (2, "none here", "en", "s", 0)]
+    started = time.monotonic()
+    got = {r.doc_id: r for r in scan_secrets(spark.createDataFrame(docs, DOCS)).collect()}
+    assert time.monotonic() - started < 60
+    assert got[1].spans == ",".join(f"access:{m.start()}:{m.end()}" for m in re.finditer("AKIA[0-9]+", text))
+    assert (got[1].n_access, got[1].n_live, got[2].spans) == (30_000, 30_000, "")
+
+
+def test_a_token_in_many_repositories_of_one_owner_is_an_example(spark):
+    """The token is made up for the test."""
+    rows = lambda n: spark.createDataFrame([(i, "see " + "aB3" * 10, f"r{i}", "owner", 0) for i in range(n)], DOCS)
+    assert scan_secrets(rows(3)).where("n_live = 1 and spans = 'owned:4:34'").count() == 3
+    assert scan_secrets(rows(4)).where("n_live = 0 and spans = ''").count() == 4
+    assert scan_secrets(rows(3).limit(0)).count() == 0
+
+
 def test_rules_decide_before_the_trees(spark):
     urls = {"http://A.Example.COM/en/x?q=1": ("a.example.com", "/en/x", "example.com/en/", "block"),
             "https://www.example.com/en/#a": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
