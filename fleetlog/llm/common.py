@@ -18,7 +18,7 @@ class Scratch:
 
     Writing a step and reading it back cuts the lineage: a lost executor
     costs the tasks it ran, not the steps before.  ``drop`` deletes this
-    run's folder once only the result, saved elsewhere, is still needed."""
+    object's tables once what was made of them is saved elsewhere."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self._spark = spark
@@ -33,9 +33,13 @@ class Scratch:
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self) -> None:
+        """Delete the tables, and have Spark delete the shuffle files of finished
+        steps: it does so when the JVM collects their plans, which by itself may
+        take half an hour."""
         jvm, context = self._spark._jvm, self._spark.sparkContext
         path = jvm.org.apache.hadoop.fs.Path(self._path)
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        jvm.System.gc()
 
 
 def small_side(df: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ core of its sketch.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,8 @@ _STARS = 2
 #: Parity bits of a set, in words of 64: each shingle flips one of them, so two
 #: sets differ in at least as many shingles as they do in bits.
 _PARITY_WORDS = 8
+#: Values of this frequency class or above may be in 16,384 documents or more.
+_FREQUENT = 8 * 14
 
 
 def _counter(size: int):
@@ -57,15 +60,17 @@ def _counter(size: int):
                 used, n = np.unique(buckets.astype(np.uint32), return_counts=True)
                 counts[used] += n.astype(np.uint32)
         if counts.any():
-            yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()), "counts": [x.tobytes() for x in np.split(counts, _SLICES)]})
+            yield pa.record_batch({"slice": pa.array(range(_SLICES), pa.int32()), "counts": [
+                zlib.compress(x.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for x in np.split(counts, _SLICES)]})
     return count
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of counts, which come by byte (all lowest ones first), compressed."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.float64)
+            sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(counts.as_py()), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0].astype(np.float64)
     classes = [np.minimum(np.round(8 * np.log2(1 + x)), 255).astype(np.uint8).tobytes() for x in sums.values()]
     yield pa.record_batch({"slice": pa.array(list(sums), pa.int32()), "classes": pa.array(classes, pa.binary())})
 
@@ -166,20 +171,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     scratch, result = Scratch(spark, "near-duplicates"), Scratch(spark, "components")
     classes = spark.sparkContext.broadcast(frequency_classes(texts.select("text"), shingle_words))
-    sketches = scratch.save(texts.mapInArrow(
+    sketch_tables, list_tables = Scratch(spark, "sketches"), Scratch(spark, "inverted-lists")
+    sketches = sketch_tables.save(texts.mapInArrow(
         _sketcher(shingle_words, percent, classes),
         "doc long, n long, digest binary, sketch array<long>, bands array<long>, parity array<long>"))
-    sets = scratch.save(sketches.where("digest is not null").groupBy("digest").agg(F.min("doc").alias("rep")))
+    documents = scratch.save(sketches.select("doc", "n", "digest"))
+    sets = scratch.save(documents.where("digest is not null").groupBy("digest").agg(F.min("doc").alias("rep")))
     distinct = sketches.join(small_side(sets.select(F.col("rep").alias("doc"))), "doc", "left_semi")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
-        pairs = scratch.save(pairs)
-        ids = scratch.save(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
-        wanted = scratch.save(texts.join(small_side(ids), "doc", "left_semi"))
+        tables = Scratch(spark, "compared-texts")
+        pairs = tables.save(pairs)
+        ids = tables.save(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
+        wanted = tables.save(texts.join(small_side(ids), "doc", "left_semi"))
         left, right = (wanted.select(F.col("doc").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            _confirmer(shingle_words, percent), "a long, b long")
+        found = scratch.save(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+            _confirmer(shingle_words, percent), "a long, b long"))
+        tables.drop()
+        return found
 
     def near_in_size(a: str, b: str):
         return F.least(a, b) * 100 >= F.greatest(a, b) * percent
@@ -198,7 +208,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         chosen = F.xxhash64("doc", "band", F.lit(turn)) if turn else -F.col("company")
         centres = placed.groupBy("band").agg(F.min(F.struct(chosen.alias("order"), "doc", "n", "component")).alias("centre"))
         pairs = placed.join(centres, "band").where(F.col("component") != F.col("centre.component")).where(near_in_size("n", "centre.n"))
-        found = scratch.save(similar(pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct()))
+        found = similar(pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b")).distinct())
         if found.isEmpty():
             break
         star_links = found if star_links is None else star_links.union(found)
@@ -212,15 +222,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = distinct.where(F.size("sketch") > 0).withColumn("core", core.cast("int"))
     postings = sketched.select("doc", "core", F.posexplode("sketch").alias("at", "value")).select(
         "value", "doc", (F.col("at") < F.col("core")).alias("in_core"))
-    shared = postings.groupBy("value").agg(
-        F.count(F.lit(1)).alias("docs"), F.max("in_core").alias("in_core"), F.min("doc").alias("first"),
-        F.bit_xor(F.xxhash64("doc", "in_core")).alias("members")).where("docs > 1 and in_core")
-    # The shingles of a passage are in the same documents: equal lists are one.
-    shared = shared.groupBy("docs", "first", "members").agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("lists"))
+    about_list = {"docs": F.count(F.lit(1)), "needed": F.max("in_core"), "first": F.min("doc"),
+                  "members": F.bit_xor(F.xxhash64("doc", "in_core"))}
+    # The class of a value bounds its list.  Short lists are looked at where they
+    # are put together, so all values cross the network once; most are in one
+    # document and end there.  Long ones are summed up first and then joined.
+    frequent = F.shiftright("value", 55) >= _FREQUENT
+    short = postings.where(~frequent).withColumns({k: c.over(Window.partitionBy("value")) for k, c in about_list.items()})
+    long = postings.where(frequent)
+    long = long.join(long.groupBy("value").agg(*[c.alias(k) for k, c in about_list.items()]), "value")
     about = scratch.save(sketched.select(
         "doc", "n", "core", F.size("sketch").alias("kept"), F.element_at("sketch", F.col("core")).alias("core_last"),
         F.element_at("sketch", -1).alias("last")).join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")))
-    lists = scratch.save(postings.join(shared.select("value", "lists"), "value").join(small_side(about), "doc"))
+    parity = scratch.save(distinct.select("doc", "parity"))
+    postings = list_tables.save(short.unionByName(long).where("docs > 1 and needed"))
+    sketch_tables.drop()
+    # The shingles of a passage are in the same documents: equal lists are one.
+    shared = postings.groupBy("docs", "first", "members").agg(
+        F.min("value").alias("value"), F.count_distinct("value").alias("lists"))
+    postings = postings.select("value", "doc", "in_core")
+    lists = list_tables.save(postings.join(shared.select("value", "lists"), "value").join(small_side(about), "doc"))
 
     # Pairs of groups that meet in a list and have members of similar sizes.
     met = lists.groupBy("value", "component").agg(
@@ -235,7 +256,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # has, tell most groups from a before their members are looked at.
     meeting = crossing.select("value", F.col("component_a").alias("component")).union(
         crossing.select("value", "component_b")).distinct()
-    members = scratch.save(lists.join(meeting, ["value", "component"]).join(distinct.select("doc", "parity"), "doc"))
+    members = scratch.save(lists.join(meeting, ["value", "component"]).join(parity, "doc"))
+    list_tables.drop()
     words = range(_PARITY_WORDS)
     bits = scratch.save(members.groupBy("component").agg(
         F.max("n").alias("most_b"),
@@ -263,7 +285,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = connected(scratch.save(links), scratch)
     named = sets.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "digest", F.coalesce("component", "rep").alias("component_id"))
-    out = result.save(sketches.select("doc", "n", "digest").join(named, "digest", "left").select(
+    out = result.save(documents.join(named, "digest", "left").select(
         F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "doc").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.col("component_id").isNull())))
