@@ -1,38 +1,29 @@
 """Checking user-supplied Java regexes before they reach a job.
 
 One invalid pattern in an ``rlike`` fails the whole job, so callers test the
-distinct patterns first, with the Java engine that the job uses.
+patterns first, with the Java engine that the job uses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 #: Invalid patterns that an error message names, at most.
 NAMED_PATTERNS = 20
-#: Null if ``pattern`` does not compile.
-_COMPILED = "try_reflect('java.util.regex.Pattern', 'matches', pattern, '')"
 
 
 class InvalidPatternError(ValueError):
     """Raised when a log regex does not compile."""
 
 
-def invalid_patterns(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
-    """The patterns that do not compile as Java regexes.  Compiling one gives
-    null if it is invalid; a job that fails for another reason raises."""
-    rows = [(p,) for p in sorted({p for p in patterns if p is not None})]
-    return [r[0] for r in spark.createDataFrame(rows, "pattern string").where(F.expr(_COMPILED).isNull()).orderBy("pattern").collect()]
-
-
-def distinct_patterns(df: DataFrame, column: str) -> list[str]:
-    """Distinct values of a pattern column; these are rule definitions, a
-    small set whatever the size of the data they are applied to."""
-    return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
+def compiles(pattern: Column | str) -> Column:
+    """Whether a pattern is a valid Java regex; a missing one counts as valid.
+    Each row is checked where it is, so patterns never leave the executors."""
+    pattern = F.col(pattern) if isinstance(pattern, str) else pattern
+    tried = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), F.coalesce(pattern, F.lit("")), F.lit(""))
+    return tried.isNotNull()
 
 
 def require_valid_patterns(df: DataFrame, column: str, anchored: bool = False) -> None:
@@ -41,8 +32,7 @@ def require_valid_patterns(df: DataFrame, column: str, anchored: bool = False) -
     may be one per machine."""
     given = df.select(F.col(column).alias("given")).where("given is not null").distinct()
     pattern = F.concat(F.lit(r"\A(?:"), "given", F.lit(r")\z")) if anchored else F.col("given")
-    checked = given.withColumn("pattern", pattern).where(F.expr(_COMPILED).isNull())
-    bad = [r.given for r in checked.orderBy("given").limit(NAMED_PATTERNS + 1).collect()]
+    bad = [r.given for r in given.where(~compiles(pattern)).orderBy("given").limit(NAMED_PATTERNS + 1).collect()]
     if bad:
         more = " and others" if len(bad) > NAMED_PATTERNS else ""
         raise InvalidPatternError("invalid log regex: " + ", ".join(map(repr, bad[:NAMED_PATTERNS])) + more)

@@ -19,7 +19,7 @@ from fleetlog.operators import changes, export, render, selection
 from fleetlog.operators import files as file_ops
 from fleetlog.operators.login import pick_login as pick_login_op
 from fleetlog.functions import first_by
-from fleetlog.functions.regex import distinct_patterns, invalid_patterns
+from fleetlog.functions.regex import compiles
 from fleetlog.plans import after_sync, apply_sync, decommission, discover, label_rollout, reports, snapshots, sync
 from fleetlog.plans import inventory as inv_plans
 from fleetlog.session import ensure_utc, new_run_dir
@@ -696,17 +696,10 @@ def _routed(spark, folder):
     return lines_ops.route_lines(lines_ops.follow_lines(raw, ["hostname", "ts", "message"]), rt)
 
 
-def _rules_and_invalid(spark, folder):
-    lc = _label_catalog(spark, folder)
-    rules = label_src.rules_of(lc)
-    invalid = invalid_patterns(spark, distinct_patterns(rules, "pattern"))
-    return lc, rules, invalid
-
-
 @shared_input
 def _rule_sets(spark, folder):
-    lc, rules, invalid = _rules_and_invalid(spark, folder)
-    return lines_ops.rule_sets(rules, label_src.labels_of(lc), invalid)
+    lc = _label_catalog(spark, folder)
+    return lines_ops.rule_sets(label_src.rules_of(lc), label_src.labels_of(lc))
 
 
 def route_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -743,8 +736,7 @@ def label_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_label_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Label rules whose pattern does not compile; they are skipped when labelling."""
-    _, rules, invalid = _rules_and_invalid(spark, folder)
-    return rules.filter(F.col("pattern").isin(invalid) if invalid else F.lit(False)).select(
+    return label_src.rules_of(_label_catalog(spark, folder)).filter(~compiles("pattern")).select(
         "account_key", "log_key", "rule_key", "rule_name", "pattern")
 
 
@@ -913,8 +905,7 @@ def error_rate_by_service(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Routed lines and hits per label rule."""
-    _, rules, invalid = _rules_and_invalid(spark, folder)
-    return reports.label_hit_rates(_routed(spark, folder), rules, invalid)
+    return reports.label_hit_rates(_routed(spark, folder), label_src.rules_of(_label_catalog(spark, folder)))
 
 
 def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:

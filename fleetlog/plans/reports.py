@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlog.functions.regex import compiles
 from fleetlog.streaming.lines import distinct_facts, hour_bucket, lag_micros, rule_matches
 
 
@@ -155,12 +156,11 @@ def error_rate_by_service(lines: DataFrame) -> DataFrame:
     return g.withColumn("error_rate", (F.col("errors") / F.col("lines")).cast("double"))
 
 
-def label_hit_rates(routed: DataFrame, rules: DataFrame, invalid: list[str]) -> DataFrame:
+def label_hit_rates(routed: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule of a log with routed lines: routed lines, lines the pattern
     matches (null when the pattern does not compile) and validity."""
     per_log = routed.groupBy("log_key").agg(F.count(F.lit(1)).alias("lines"))
-    r = rules.select("log_key", "rule_key", "pattern").withColumn(
-        "valid", ~F.coalesce(F.col("pattern").isin(invalid), F.lit(False)) if invalid else F.lit(True))
+    r = rules.select("log_key", "rule_key", "pattern", compiles("pattern").alias("valid"))
     valid_rules = r.filter("valid").groupBy("log_key").agg(F.collect_list(F.struct(
         "rule_key", F.coalesce("pattern", F.lit("")).alias("pattern"))).alias("rules"))
     hits = routed.join(valid_rules, "log_key").select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlog.functions.regex import compiles
 from fleetlog.operators.render import slug
 
 LINE_KEY = ["instance_id", "path", "seq"]
@@ -115,11 +116,11 @@ def frame_lines_slug(lines: DataFrame, slug_route_table: DataFrame) -> DataFrame
                     frame(F.col("token"), F.col("hostname"), F.col("message"), F.col("slug_tag")).alias("record"))
 
 
-def rule_sets(rules: DataFrame, labels: DataFrame, invalid: list[str]) -> DataFrame:
+def rule_sets(rules: DataFrame, labels: DataFrame) -> DataFrame:
     """Per log, its valid rules with label ids limited to labels that exist
     in the rule's account: (log_key, rules ARRAY<STRUCT<rule_key, pattern,
     label_ids>>).  One row per log; rule lists are configuration-sized."""
-    r = rules.filter(~F.coalesce(F.col("pattern").isin(invalid), F.lit(False)) if invalid else F.lit(True))
+    r = rules.filter(compiles("pattern"))
     ids = r.select("account_key", "log_key", "rule_key", "rule_pos", F.posexplode_outer("label_ids").alias(
         "id_pos", "label_id"))
     known = labels.select("account_key", "label_id", F.lit(True).alias("_known")).distinct()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlog import jobs
-from fleetlog.functions.regex import InvalidPatternError, invalid_patterns, require_valid_patterns
+from fleetlog.functions.regex import InvalidPatternError, compiles, require_valid_patterns
+from fleetlog.plans.reports import label_hit_rates
 from fleetlog.sources import cloud
 from fleetlog.streaming import lines as L
 from fleetlog.tables import load
@@ -29,7 +30,7 @@ def test_label_rules_empty_pattern_null_message_and_unknown_labels(spark):
         ("acct", "L", "r3", 3, "(?i)error", ["red"]),          # same label again: one row per line and label
     ], "account_key string, log_key string, rule_key string, rule_pos int, pattern string, label_ids array<string>")
     labels = spark.createDataFrame([("acct", "red"), ("acct", "blue")], "account_key string, label_id string")
-    sets = L.rule_sets(rules, labels, ["(unclosed"])
+    sets = L.rule_sets(rules, labels)
     got = sorted((r.seq, r.label_id) for r in L.label_lines(routed.withColumn("ts", F.lit(None).cast("timestamp")),
                                                             sets).collect())
     assert got == [(1, "blue"), (1, "red"), (2, "blue")]
@@ -85,8 +86,19 @@ def test_lag_percentiles_are_close_to_exact_ranks(spark, data_dir):
 
 def test_invalid_patterns_found_among_many(spark):
     # Made-up rule patterns: many valid ones and two that do not compile.
-    pats = [f"svc{i}=\\d+" for i in range(500)] + ["(unclosed", "x["]
-    assert invalid_patterns(spark, pats) == ["(unclosed", "x["]
+    pats = [f"svc{i}=\\d+" for i in range(500)] + ["(unclosed", "x[", "", None]
+    rows = spark.createDataFrame([(p,) for p in pats], "pattern string")
+    assert sorted(r.pattern for r in rows.where(~compiles("pattern")).collect()) == ["(unclosed", "x["]
+    assert rows.where(compiles("pattern")).count() == 502
+
+
+def test_hit_rates_mark_rules_that_do_not_compile(spark):
+    routed = spark.createDataFrame([("i", "/a", n, "L", "t", "h", m) for n, m in enumerate(["ERROR one", "fine", None])], ROUTED)
+    # Made-up rules: one valid, one that does not compile, one without a pattern, one of a log without lines.
+    rules = spark.createDataFrame([("L", "r0", "ERROR"), ("L", "r1", "(unclosed"), ("L", "r2", None), ("M", "r3", "x")],
+                                  "log_key string, rule_key string, pattern string")
+    got = sorted(tuple(r) for r in label_hit_rates(routed, rules).collect())
+    assert got == [("L", "r0", 3, 1, True), ("L", "r1", 3, None, False), ("L", "r2", 3, 2, True)]
 
 
 def test_message_names_only_a_few_invalid_patterns(spark):
