@@ -7,9 +7,10 @@ enough, and it counts for one full cycle, wherever in the cycle it started.  So
 phrases of all lengths are counted in the same scans, and rare words never
 enter a longer phrase.
 
-Scans count 64-bit hashes.  What has reached the threshold is kept as one byte
-for each of a fixed number of hash slots: the scan from which on longer phrases
-may build on it.  Two phrases in one slot only cause more counting.  One last
+Scans count hashes, of which a task passes on many in one row.  What has
+reached the threshold is not counted on, but kept as one byte for each of a
+fixed number of hash slots: the scan from which on longer phrases may build on
+it.  Two phrases in one slot only cause more counting.  One last
 scan reads off the words of what was found and confirms the counts, so the
 result rests on the words themselves.
 """
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ from fleetlog.llm.shingles import LOWER, chunks, mix
 SHARDS = 2
 SLOT_BITS = 25
 NEVER = 255
-#: ``bitmap_construct_agg`` makes bitmaps of so many bits.
-_BITMAP = 32_768
+#: Counts are kept by so many bits of a hash.
+KEY_BITS = 40
+#: Hashes a task holds before it passes on their counts, and rows it sends at once.
+_HELD, _BATCH_ROWS = 1 << 22, 1 << 14
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 _BLANK, _BREAK = (np.isin(np.arange(256), [*codes]) for codes in (b" \t", b".,;:!?\n\v\f\r"))
@@ -82,15 +86,41 @@ class Words:
         return self.names.take(pa.array(self.group[first])), phrase, counts
 
 
-def _longer(words: Words, longest: int, since: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length: places, hashes, and the scan from which they count."""
-    places, hashes = np.arange(len(words.piece)), words.hash
-    active = np.zeros(len(places), np.uint8)
-    for n in range(1, longest + 1):
-        yield n, places, hashes, active
-        if n < longest:
+class Slots:
+    """What has reached the threshold, by hash slot: ``since`` has the scan from
+    which longer phrases build on a phrase, ``whole`` has a bit for each phrase
+    of the greatest length, on which none builds."""
+
+    def __init__(self, bits: int) -> None:
+        self.bits = bits
+        self.since = np.full(1 << bits, NEVER, np.uint8)
+        self.whole = np.zeros(1 << bits >> 3, np.uint8)
+
+    def send(self, spark: SparkSession) -> Broadcast:
+        return spark.sparkContext.broadcast((self.bits, zlib.compress(self.since, 1), zlib.compress(self.whole, 1)))
+
+    @classmethod
+    def receive(cls, sent: Broadcast) -> Slots:
+        slots = cls.__new__(cls)
+        slots.bits, *packed = sent.value
+        slots.since, slots.whole = (np.frombuffer(zlib.decompress(x), np.uint8) for x in packed)
+        return slots
+
+    def longer(self, words: Words, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: places, hashes, the scan from which they count, and
+        whether they have reached the threshold."""
+        places, hashes = np.arange(len(words.piece)), words.hash
+        active = np.zeros(len(places), np.uint8)
+        for n in range(1, longest + 1):
+            slot = hashes >> np.uint64(64 - self.bits)
+            if n == longest:
+                yield n, places, hashes, active, (self.whole[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                return
+            since = self.since[slot]
+            yield n, places, hashes, active, since < NEVER
             known = np.full(len(words.piece) + 1, NEVER, np.uint8)
-            known[places] = since[hashes >> np.uint64(64 - SLOT_BITS)]
+            # Another phrase may have taken the slot before this one was counted.
+            known[places] = np.maximum(since, active)
             full = np.zeros(len(words.piece), np.uint64)
             full[places] = hashes
             places = words.follow(places, n + 1)
@@ -99,48 +129,106 @@ def _longer(words: Words, longest: int, since: np.ndarray) -> Iterator[tuple[int
             hashes = mix(full[places] * _STEP + words.hash[places + n])
 
 
-class _Slots:
-    """The slots' bytes on their way to tasks, compressed."""
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers by byte, all lowest ones first, as that compresses well."""
+    width = max(1, -(-int(numbers.max()).bit_length() // 8))
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
-    def __init__(self, spark: SparkSession, since: np.ndarray) -> None:
-        self._packed = spark.sparkContext.broadcast(zlib.compress(since, 1))
 
-    def read(self) -> np.ndarray:
-        return np.frombuffer(zlib.decompress(self._packed.value), np.uint8)
+def _numbers(planes: bytes, size: int) -> np.ndarray:
+    out = np.zeros((size, 8), np.uint8)
+    out[:, :len(planes) // size] = np.frombuffer(planes, np.uint8).reshape(-1, size).T
+    return out.view("<u8")[:, 0]
 
-    def drop(self) -> None:
-        self._packed.destroy()
 
+#: Counts of many phrases in one row: a slice of the hash range, the scan from
+#: which they count, whether longer phrases build on them, their number, and
+#: the steps between their sorted hashes with the count of each.
+_TALLY = pa.schema({"slice": pa.int32(), "since": pa.int32(), "grows": pa.bool_(), "size": pa.int32(), "steps": pa.binary(), "seen": pa.binary()})
+_TALLY_COLUMNS = "slice int, since int, grows boolean, size int, steps binary, seen binary"
+
+
+def _tally(part: int, since: int, grows: bool, keys: np.ndarray, seen: np.ndarray) -> dict:
+    return {"slice": part, "since": since, "grows": grows, "size": len(keys),
+            "steps": _planes(np.diff(keys, prepend=np.uint64(0))) if len(keys) else None, "seen": _planes(seen) if len(keys) else None}
+
+
+def _scan(sent: Broadcast, turn: int, shards: int, longest: int, slice_bits: int):
+    """Counts of the phrases that are in their cycle at a turn and have not yet
+    reached the threshold."""
+    def pour(heaps: dict[tuple[int, bool], list[np.ndarray]]) -> pa.RecordBatch:
+        rows = []
+        for (since, grows), hashes in heaps.items():
+            keys, seen = np.unique(np.concatenate(hashes), return_counts=True)
+            ends = np.searchsorted(keys, np.arange(1, 1 << slice_bits, dtype=np.uint64) << np.uint64(KEY_BITS - slice_bits))
+            rows += [_tally(i, since, grows, *x) for i, x in enumerate(zip(np.split(keys, ends), np.split(seen, ends))) if len(x[0])]
+        heaps.clear()
+        return pa.RecordBatch.from_pylist(rows, _TALLY)
 
-def _scan(slots: _Slots, turn: int, shards: int, longest: int):
-    """Counts of the phrases that are in their cycle at a turn."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = slots.read()
+        slots, heaps, held = Slots.receive(sent), {}, 0
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column(1)):
                 words = Words(data, offsets, batch.column(0).slice(row, end - row))
-                for n, _, hashes, active in _longer(words, longest, since):
-                    counted = (active <= turn) & (turn < active.astype(int) + shards)
-                    found, first, counts = np.unique(hashes[counted], return_index=True, return_counts=True)
-                    yield pa.record_batch({"hash": found.view(np.int64), "since": pa.array(active[counted][first], pa.int32()),
-                                           "grows": pa.array(np.full(len(found), n < longest)), "seen": pa.array(counts, pa.int64())})
+                for n, _, hashes, active, known in slots.longer(words, longest):
+                    for since in range(max(0, turn - shards + 1), turn + 1):
+                        counted = hashes[(active == since) & ~known] >> np.uint64(64 - KEY_BITS)
+                        if len(counted):
+                            heaps.setdefault((since, n < longest), []).append(counted)
+                            held += len(counted)
+                if held > _HELD:
+                    yield pour(heaps)
+                    held = 0
+        yield pour(heaps)
     return scan
 
 
-def _read_off(slots: _Slots, longest: int):
+def _add_up(next_turn: int, shards: int, least: int, slice_bits: int, slot_bits: int):
+    """Sums of one slice's counts.  ``found`` has a bit for each of its slots with
+    a phrase that reached the threshold; the others' counts go on until their
+    cycle is over."""
+    def add_up(rows: pa.Table) -> pa.Table:
+        part, since, grows = (rows.column(i)[0].as_py() for i in range(3))
+        tallies = [(row["size"], row["steps"], row["seen"]) for row in rows.select(["size", "steps", "seen"]).to_pylist() if row["size"]]
+        keys = np.concatenate([np.cumsum(_numbers(steps, size), dtype=np.uint64) for size, steps, _ in tallies] or [np.empty(0, np.uint64)])
+        seen = np.concatenate([_numbers(counts, size) for size, _, counts in tallies] or [np.empty(0, np.uint64)])
+        order = np.argsort(keys, kind="stable")
+        keys, seen = keys[order], seen[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        keys, seen = keys[first], np.add.reduceat(seen, first) if len(first) else seen
+        reached = seen >= least
+        found = np.zeros(1 << (slot_bits - slice_bits), bool)
+        found[(keys[reached] >> np.uint64(KEY_BITS - slot_bits)).astype(np.int64) - (part << (slot_bits - slice_bits))] = True
+        kept = ~reached & (next_turn < since + shards)
+        row = _tally(part, since, grows, keys[kept], seen[kept]) | {"found": np.packbits(found, bitorder="little").tobytes() if reached.any() else None}
+        return pa.Table.from_pylist([row], _TALLY.append(pa.field("found", pa.binary())))
+    return add_up
+
+
+def _read_off(sent: Broadcast, longest: int):
     """Words and counts of the phrases found; a null phrase counts all words."""
+    def pour(heap: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = pa.Table.from_batches(heap).group_by(["group", "phrase", "words"], use_threads=False).aggregate([("count", "sum")])
+        heap.clear()
+        yield from sums.rename_columns(["group", "phrase", "words", "count"]).to_batches(max_chunksize=_BATCH_ROWS)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = slots.read()
+        slots, heap, held = Slots.receive(sent), [], 0
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column(1)):
                 words = Words(data, offsets, batch.column(0).slice(row, end - row))
                 sizes = np.bincount(words.group, minlength=len(words.names))
-                yield _counted(words.names, pa.nulls(len(sizes), pa.string()), 0, sizes)
-                for n, places, hashes, _ in _longer(words, longest, since):
-                    places = places[since[hashes >> np.uint64(64 - SLOT_BITS)] < NEVER]
-                    if len(places):
-                        group, phrase, counts = words.phrases(places, n)
-                        yield _counted(group, phrase, n, counts)
+                heap.append(_counted(words.names, pa.nulls(len(sizes), pa.string()), 0, sizes))
+                for n, places, _, _, known in slots.longer(words, longest):
+                    if known.any():
+                        group, phrase, counts = words.phrases(places[known], n)
+                        heap.append(_counted(group, phrase, n, counts))
+                        held += len(heap[-1])
+                if held > _HELD // 4:
+                    yield from pour(heap)
+                    held = 0
+        if heap:
+            yield from pour(heap)
     return read
 
 
@@ -149,7 +237,8 @@ def _counted(group: pa.Array, phrase: pa.Array, words: int, counts: np.ndarray)
                             "words": pa.array(np.full(len(counts), words), pa.int32()), "count": pa.array(counts, pa.int64())})
 
 
-def frequent_phrases(docs: DataFrame, tables: Scratch, longest: int, least: int, text_col: str, group_col: str, shards: int) -> DataFrame:
+def frequent_phrases(docs: DataFrame, tables: Scratch, longest: int, least: int, text_col: str, group_col: str, shards: int,
+                     slot_bits: int = SLOT_BITS) -> DataFrame:
     """(group, phrase, words, count) of all phrases of up to ``longest`` words
     with at least ``least`` occurrences in their group; a row with a null
     phrase has the number of all words of the group."""
@@ -157,32 +246,35 @@ def frequent_phrases(docs: DataFrame, tables: Scratch, longest: int, least: int,
     texts = tables.save(docs.select(
         F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("group"), F.col(text_col).alias("text"),
         (F.spark_partition_id() % shards).alias("shard")), "shard")
-    since = np.full(1 << SLOT_BITS, NEVER, np.uint8)
-    slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS) + 1
+    # A slice of the hash range for each partition or so, at most one per byte of slots.
+    slice_bits = min(texts.rdd.getNumPartitions().bit_length(), slot_bits - 3)
+    slots = Slots(slot_bits)
     counts, counted, turn, last = None, None, 0, 0
     while turn < last + shards:
-        slots = _Slots(spark, since)
+        sent = slots.send(spark)
         fresh = texts.where(F.col("shard") == turn % shards).select("group", "text").mapInArrow(
-            _scan(slots, turn, shards, longest), "hash long, since int, grows boolean, seen long")
+            _scan(sent, turn, shards, longest, slice_bits), _TALLY_COLUMNS)
         if counts is not None:  # those of phrases whose cycle is not over yet
-            fresh = fresh.union(counts.where(F.col("since") > turn - shards))
+            fresh = fresh.union(counts.where("size > 0").drop("found"))
+        turn += 1
         before, counted = counted, Scratch(spark, "phrase-counts")
-        counts = counted.save(fresh.groupBy("hash", "since", "grows").agg(F.sum("seen").alias("seen")))
-        slots.drop()
+        counts = counted.save(fresh.groupBy("slice", "since", "grows").applyInArrow(
+            _add_up(turn, shards, least, slice_bits, slot_bits), f"{_TALLY_COLUMNS}, found binary"))
+        sent.destroy()
         if before:
             before.drop()
-        turn += 1
-        maps = counts.where(F.col("seen") >= least).groupBy("grows", F.bitmap_bucket_number(slot).alias("part")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        for grows, part, bits in maps.collect():  # of fixed size: a bit or two for each slot
-            own = since[(part - 1) * _BITMAP:part * _BITMAP]
-            new = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool) & (own == NEVER)
-            own[new] = turn
-            last = turn if grows and new.any() else last
+        size = 1 << (slot_bits - slice_bits)
+        for part, grows, found in counts.where("found is not null").select("slice", "grows", "found").collect():  # a bit or two for each slot
+            if grows:
+                own = slots.since[part * size:(part + 1) * size]
+                own[np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little").astype(bool) & (own == NEVER)] = turn
+                last = turn
+            else:
+                slots.whole[part * size >> 3:(part + 1) * size >> 3] |= np.frombuffer(found, np.uint8)
     counted.drop()
     # Each task sends every common phrase once, so few long tasks send least.
     found = texts.select("group", "text").coalesce(2 * spark.sparkContext.defaultParallelism).mapInArrow(
-        _read_off(_Slots(spark, since), longest), "group string, phrase string, words int, count long")
+        _read_off(slots.send(spark), longest), "group string, phrase string, words int, count long")
     return found.groupBy("group", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("phrase").isNull() | (F.col("count") >= least))
 
 

@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from fleetlog.llm.phrases import collocations
+from fleetlog.llm.common import Scratch
+from fleetlog.llm.phrases import collocations, frequent_phrases
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, rank long"  # two names that results use as well
 
@@ -58,6 +59,19 @@ def test_phrases_match_brute_force(spark, parts, shards, longest, top):
     assert sorted(map(tuple, got)) == expected(rows, longest, 10, top)
 
 
+@pytest.mark.parametrize("slot_bits, shards", [(8, 2), (11, 2), (11, 3), (14, 2)])
+def test_phrases_that_share_a_slot_are_all_found(spark, slot_bits, shards):
+    rng = random.Random(slot_bits)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 700}" for _ in range(60)) for _ in range(400)]
+    texts += [f"x{i} y{i} z{i}" for i in range(300) for _ in range(11)]
+    rng.shuffle(texts)
+    counts = Counter(tuple(words[i:i + n]) for words in map(str.split, texts) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").repartition(6)
+    found = frequent_phrases(docs, Scratch(spark, "phrases"), 3, 10, "text", "lang", shards, slot_bits=slot_bits)
+    got = {tuple(r["phrase"].split(" ")): r["count"] for r in found.where("phrase is not null").collect()}
+    assert got == {p: n for p, n in counts.items() if n >= 10}
+
+
 def test_scores_of_large_counts_are_exact(spark):
     rows = [(i, "big deal " * 300_000 + "big " * i, "en", "p", 1) for i in range(4)]
     got = collocations(spark.createDataFrame(rows, SCHEMA)).collect()
