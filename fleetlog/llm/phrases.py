@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlog.llm.common import Scratch, small_side
+from fleetlog.llm.common import Scratch, small_batches, small_side
 from fleetlog.llm.shingles import LOWER, chunks, mix
 
 SHARDS = 2
@@ -36,7 +36,7 @@ NEVER = 255
 #: Counts are kept by so many bits of a hash.
 KEY_BITS = 40
 #: Hashes a task holds before it passes on their counts, and rows it sends at once.
-_HELD, _BATCH_ROWS = 1 << 22, 1 << 14
+_HELD, _BATCH_ROWS = 1 << 21, 1 << 14
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 _BLANK, _BREAK = (np.isin(np.arange(256), [*codes]) for codes in (b" \t", b".,;:!?\n\v\f\r"))
@@ -296,7 +296,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered_per
     occurrences or more.  Null texts are empty, a null group is ``und``, and
     each repeated row counts."""
     tables = Scratch(docs.sparkSession, "phrases")
-    found = tables.save(frequent_phrases(docs, tables, longest, least, text_col, group_col, shards))
+    with small_batches(docs.sparkSession):
+        found = tables.save(frequent_phrases(docs, tables, longest, least, text_col, group_col, shards))
     sizes = found.where("phrase is null").select("group", F.col("count").alias("n"))
     phrases = found.where("phrase is not null")
     several = phrases.where("words > 1").withColumn("parts", F.split("phrase", " "))
