@@ -2,22 +2,23 @@
 
 A document is the set of its word shingles.  One hash function gives every
 shingle a value whose leading bits say how frequent the shingle is in the
-corpus, so the smallest values of a set are its rarest shingles.  The sketch
-of a set of n shingles keeps its n - ceil(t * n) + 1 smallest values: two
-sets with a similarity of t or more always share one of them, whatever the
-order.  That makes the search lossless, and rare values first keep the
-inverted lists short.  The smallest value that two such sets share is even
-among the first n - ceil(2 * t / (1 + t) * n) + 1 of the smaller set, the
-core of its sketch.
+corpus, so the smallest values of a set are its rarest shingles.  The search
+looks for two values that are neighbours in both sets.  Each value that only
+one set has parts one pair of neighbours at most, so sets with a similarity t
+of 0.75 or more always have such a pair, and the first one starts among the
+2 * (1 - t) * n + 1 smallest of the n values of a set.  The pairs that start
+there are its sketch.  That makes the search lossless, and as few texts have
+the same two shingles by chance, inverted lists do not grow with the corpus
+as those of one shingle do.  In the smaller set the first common pair is even
+among the first 3 * (1 - t) / (1 + t) * n + 1, the core of its sketch.  Below
+0.75 single values take the place of pairs.
 
 1. Documents with equal sets become one class.
 2. Groups of near copies are joined to one member each, found by the hash of
    three neighbouring values, so that no group is expanded into all pairs.
-3. The inverted lists count how much of one's core is in the other's sketch,
-   for every remaining pair across those groups.  Both are complete up to the
-   smaller of their last values, which bounds the overlap of the full sets;
-   pairs that cannot reach the threshold go.  So do, before any counting,
-   pairs whose parity bits differ in more places than similar sets can.
+3. The inverted lists give the remaining pairs across those groups, where
+   something in one's core is in the other's sketch.  Pairs whose parity bits
+   differ in more places than those of similar sets can are left out.
 4. The full sets of the remaining pairs decide.
 """
 
@@ -49,6 +50,10 @@ _STARS = 2
 _PARITY_WORDS = 8
 #: Values of this frequency class or above may be in 16,384 documents or more.
 _FREQUENT = 8 * 14
+#: A pair that met in one of so many earlier lists of both is not formed again.
+_EARLIER = 8
+#: Bits of hash in a sketch; the next one is set if the list may be that long.
+_KEY_BITS = 40
 
 
 def _counter(size: int):
@@ -103,6 +108,22 @@ def _bands(values: np.ndarray) -> np.ndarray:
     return mix(mix(mix(hashes[starts]) + hashes[starts + 1]) + hashes[starts + 2] + np.uint64(bands))
 
 
+def _run(percent: int) -> int:
+    """How many neighbouring values a sketch hashes together."""
+    return 2 if percent >= 75 else 1
+
+
+def _sketch(values: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the first runs of neighbours, rarest first."""
+    run = _run(percent)
+    starts = min(len(values) - run, run * len(values) * (100 - percent) // 100) + 1
+    hashes = mix(values[:starts])
+    for k in range(1, run):
+        hashes = mix(hashes + values[k:k + starts])
+    frequent = values[:starts] >> np.uint64(55) >= _FREQUENT
+    return hashes >> np.uint64(64 - _KEY_BITS) | frequent.astype(np.uint64) << np.uint64(_KEY_BITS)
+
+
 def _parity(values: np.ndarray) -> np.ndarray:
     flips = np.bincount((values & np.uint64(64 * _PARITY_WORDS - 1)).astype(np.int64), minlength=64 * _PARITY_WORDS)
     return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
@@ -123,7 +144,7 @@ def _sketcher(size: int, percent: int, shared):
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if n else None)
                     # A set that small is never similar enough to another one.
                     alone = 100 * n < percent * (n + 1)
-                    sketches.append(own[:0 if alone else n - -(-percent * n // 100) + 1])
+                    sketches.append(own[:0] if alone else _sketch(own, percent))
                     bands.append(own[:0] if alone else _bands(own))
                     parities.append(own[:0] if alone else _parity(own))
                 yield pa.record_batch({
@@ -156,6 +177,33 @@ def _confirmer(size: int, percent: int):
     return confirm
 
 
+def _new_pair(a: str, b: str):
+    return ~F.coalesce(F.arrays_overlap(a, b), F.lit(False))
+
+
+def with_earlier(lists: DataFrame) -> DataFrame:
+    """Rows (value, doc, in_core) with the lists that come before this one in
+    the document.  Those with its core come first, so that whoever meets it
+    here by its core and is in an earlier list too has met it there."""
+    before = Window.partitionBy("doc").orderBy(F.desc("in_core"), "value").rowsBetween(-_EARLIER, -1)
+    return lists.withColumn("earlier", F.collect_list("value").over(before))
+
+
+def meeting_groups(lists: DataFrame, percent: int) -> DataFrame:
+    """(value, component_a, component_b, known_b) for groups that meet in a list
+    and have members of similar sizes there.  Near copies meet in most of their
+    lists, but two documents that met in an earlier one are left out.  If only
+    one member of b is in the list, ``known_b`` has its earlier lists."""
+    met = lists.groupBy("value", "component").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("in_core").alias("in_core"),
+        F.when(F.count(F.lit(1)) == 1, F.first("earlier")).alias("earlier"))
+    side = lambda rows, x: rows.select("value", *[F.col(c).alias(f"{c}_{x}") for c in ("component", "least", "most", "earlier")])
+    return side(met.where("in_core"), "a").join(side(met, "b"), "value").where(
+        (F.col("component_a") != F.col("component_b")) & (F.col("least_a") <= F.col("most_b"))
+        & (F.col("most_a") * 100 >= F.col("least_b") * percent) & _new_pair("earlier_a", "earlier_b")).select(
+        "value", "component_a", "component_b", F.col("earlier_b").alias("known_b"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id`` (the
@@ -218,38 +266,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Inverted lists of the values that one document has in its core and
     # another one in its sketch.
-    core = F.col("n") - F.ceil(F.col("n") * (2 * percent) / (100 + percent)).cast("int") + 1
-    sketched = distinct.where(F.size("sketch") > 0).withColumn("core", core.cast("int"))
-    postings = sketched.select("doc", "core", F.posexplode("sketch").alias("at", "value")).select(
+    core = F.floor(F.col("n") * ((2 * _run(percent) - 1) * (100 - percent)) / (100 + percent)) + 1
+    sketched = distinct.where(F.size("sketch") > 0)
+    postings = sketched.select("doc", core.alias("core"), F.posexplode("sketch").alias("at", "value")).select(
         "value", "doc", (F.col("at") < F.col("core")).alias("in_core"))
     about_list = {"docs": F.count(F.lit(1)), "needed": F.max("in_core"), "first": F.min("doc"),
                   "members": F.bit_xor(F.xxhash64("doc", "in_core"))}
     # The class of a value bounds its list.  Short lists are looked at where they
     # are put together, so all values cross the network once; most are in one
     # document and end there.  Long ones are summed up first and then joined.
-    frequent = F.shiftright("value", 55) >= _FREQUENT
+    frequent = F.col("value") >= 1 << _KEY_BITS
     short = postings.where(~frequent).withColumns({k: c.over(Window.partitionBy("value")) for k, c in about_list.items()})
     long = postings.where(frequent)
     long = long.join(long.groupBy("value").agg(*[c.alias(k) for k, c in about_list.items()]), "value")
-    about = scratch.save(sketched.select(
-        "doc", "n", "core", F.size("sketch").alias("kept"), F.element_at("sketch", F.col("core")).alias("core_last"),
-        F.element_at("sketch", -1).alias("last")).join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")))
+    about = scratch.save(sketched.select("doc", "n").join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc")))
     parity = scratch.save(distinct.select("doc", "parity"))
     postings = list_tables.save(short.unionByName(long).where("docs > 1 and needed"))
     sketch_tables.drop()
     # The shingles of a passage are in the same documents: equal lists are one.
-    shared = postings.groupBy("docs", "first", "members").agg(
-        F.min("value").alias("value"), F.count_distinct("value").alias("lists"))
-    postings = postings.select("value", "doc", "in_core")
-    lists = list_tables.save(postings.join(shared.select("value", "lists"), "value").join(small_side(about), "doc"))
+    shared = postings.groupBy("docs", "first", "members").agg(F.min("value").alias("value"))
+    lists = postings.select("value", "doc", "in_core").join(shared.select("value"), "value").join(small_side(about), "doc")
+    lists = list_tables.save(with_earlier(lists))
 
-    # Pairs of groups that meet in a list and have members of similar sizes.
-    met = lists.groupBy("value", "component").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.max("in_core").alias("in_core"))
-    side = lambda rows, x: rows.select("value", *[F.col(c).alias(f"{c}_{x}") for c in ("component", "least", "most")])
-    crossing = scratch.save(side(met.where("in_core"), "a").join(side(met, "b"), "value").where(
-        (F.col("component_a") != F.col("component_b")) & (F.col("least_a") <= F.col("most_b"))
-        & (F.col("most_a") * 100 >= F.col("least_b") * percent)).select("value", "component_a", "component_b"))
+    crossing = scratch.save(meeting_groups(lists, percent))
 
     # Then their members' pairs: a has the smaller set (or the smaller id) and b
     # the larger one.  The bits that all members of b's group have, or that any
@@ -263,23 +302,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.max("n").alias("most_b"),
         F.array(*[F.bit_and(F.col("parity")[i]) for i in words]).alias("all_b"),
         F.array(*[F.bit_or(F.col("parity")[i]) for i in words]).alias("any_b")).withColumnRenamed("component", "component_b"))
-    of = lambda x, rows, kept, last: rows.select("value", F.col("lists").alias(f"lists_{x}"), *[F.col(c).alias(f"{name}_{x}") for name, c in (
-        ("component", "component"), ("doc", "doc"), ("n", "n"), ("parity", "parity"), ("kept", kept), ("last", last))])
-    a, b = of("a", members.where("in_core"), "core", "core_last"), of("b", members, "kept", "last")
+    of = lambda x, rows: rows.select("value", *[F.col(c).alias(f"{c}_{x}") for c in ("component", "doc", "n", "parity", "earlier")])
+    a, b = of("a", members.where("in_core")), of("b", members)
     ordered = F.struct("n_a", "doc_a") < F.struct("n_b", "doc_b")
     apart = lambda bits: sum(F.bit_count(bits(i)) for i in words) * (100 + percent)
     from_group = apart(lambda i: F.col("parity_a")[i].bitwiseAND(F.bitwise_not(F.col("any_b")[i])).bitwiseOR(
         F.bitwise_not(F.col("parity_a")[i]).bitwiseAND(F.col("all_b")[i])))
     from_member = apart(lambda i: F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
     near_groups = crossing.join(small_side(bits), "component_b").join(a, ["value", "component_a"]).where(
-        from_group <= (F.col("n_a") + F.col("most_b")) * (100 - percent)).drop("all_b", "any_b", "most_b")
-    overlaps = near_groups.join(b, ["value", "component_b"]).where(
-        ordered & near_in_size("n_a", "n_b") & (from_member <= (F.col("n_a") + F.col("n_b")) * (100 - percent))).groupBy("doc_a", "doc_b").agg(
-        F.sum("lists_a").alias("seen"), *[F.first(f"{c}_{x}").alias(f"{c}_{x}") for c in ("n", "kept", "last") for x in "ab"])
-    most = F.col("seen") + F.when(F.col("last_a") <= F.col("last_b"), F.col("n_a") - F.col("kept_a")).otherwise(
-        F.col("n_b") - F.col("kept_b"))
-    possible = overlaps.where(most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
-    list_links = similar(possible.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
+        _new_pair("earlier_a", "known_b") & (from_group <= (F.col("n_a") + F.col("most_b")) * (100 - percent))).drop(
+        "all_b", "any_b", "most_b", "known_b")
+    possible = near_groups.join(b, ["value", "component_b"]).where(
+        ordered & near_in_size("n_a", "n_b") & _new_pair("earlier_a", "earlier_b") & (from_member <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
+    list_links = similar(possible.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
 
     links = list_links if star_links is None else star_links.union(list_links)
     found = connected(scratch.save(links), scratch)

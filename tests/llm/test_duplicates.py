@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlog.llm.exact_duplicates import exact_duplicates
-from fleetlog.llm.near_duplicates import near_duplicates
+from fleetlog.llm.near_duplicates import meeting_groups, near_duplicates, with_earlier
 
 SCHEMA = "doc_id long, text string, n long, component string"  # two names that results use as well
 
@@ -81,6 +81,15 @@ def test_near_groups_match_brute_force(spark, size):
         (doc, len(s), root(doc), root(doc) == doc) for doc, s in sets.items()}
 
 
+def test_documents_with_many_common_lists_meet_in_few_of_them(spark):
+    rng = random.Random(5)
+    rows = [(value, doc, value < 30, 100, doc) for doc in range(20) for value in range(60) if rng.random() < 0.8]
+    lists = with_earlier(spark.createDataFrame(rows, "value long, doc long, in_core boolean, n long, component long"))
+    met = [(r.component_a, r.component_b) for r in meeting_groups(lists, 80).collect()]
+    assert set(met) == {(a, b) for a in range(20) for b in range(20) if a != b}
+    assert len(met) < 2 * len(set(met))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert exact_duplicates(empty).count() == 0
